@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def fold_text(value: str | None) -> str | None:
@@ -23,7 +24,7 @@ def fold_text(value: str | None) -> str | None:
     return "".join(c for c in decomposed if not unicodedata.combining(c)).lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _fold_series(values: pd.Series) -> pd.Series:
     return values.map(fold_text, na_action="ignore")
 
