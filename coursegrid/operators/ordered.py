@@ -92,3 +92,32 @@ def with_previous(
         )
         .drop("_bkt", "_carry")
     )
+
+
+def last_non_null(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    bucket: Column,
+    col: str,
+    out: str,
+    include_current: bool = True,
+) -> DataFrame:
+    """Add ``out``: the last non-NULL value of ``col`` among the key's rows up to
+    this row in ``order`` (or up to the previous row)."""
+    keys = list(keys)
+    base = df.withColumn("_bkt", bucket)
+    per_bucket = base.filter(F.col(col).isNotNull()).groupBy(*keys, "_bkt").agg(
+        F.max_by(F.col(col), F.struct(*_cols(order))).alias("_blast")
+    )
+    # Buckets without any non-NULL value still need the carry, so carry over all buckets.
+    all_buckets = base.select(*keys, "_bkt").dropDuplicates().join(per_bucket, [*keys, "_bkt"], "left")
+    before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    carry = all_buckets.select(*keys, "_bkt", F.last("_blast", ignorenulls=True).over(before).alias("_carry"))
+    upto = 0 if include_current else -1
+    inside = Window.partitionBy(*keys, "_bkt").orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, upto)
+    return (
+        base.join(carry, [*keys, "_bkt"])
+        .withColumn(out, F.coalesce(F.last(col, ignorenulls=True).over(inside), F.col("_carry")))
+        .drop("_bkt", "_carry")
+    )

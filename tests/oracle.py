@@ -30,7 +30,7 @@ def _norm(v):
     if isinstance(v, float) or isinstance(v, np.floating):
         if math.isnan(v):
             return None
-        return round(float(v), 9)
+        return float(v)
     if isinstance(v, (np.integer,)):
         return int(v)
     if isinstance(v, (np.bool_,)):
@@ -59,8 +59,24 @@ def rows_of_sql(con, sql: str) -> list[tuple]:
     return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
 
 
+def _sortable(x):
+    if isinstance(x, float):
+        return float(f"{x:.6g}")
+    if isinstance(x, tuple):
+        return tuple(_sortable(y) for y in x)
+    return x
+
+
 def _key(r):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in r)
+    return tuple((x is None, str(type(x)), _sortable(x) if x is not None else 0) for x in r)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, float(b), rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(spark_df, con, sql: str, columns: list[str] | None = None):
@@ -70,4 +86,4 @@ def assert_same(spark_df, con, sql: str, columns: list[str] | None = None):
     want = sorted(rows_of_sql(con, sql), key=_key)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for a, b in zip(got, want):
-        assert a == b, f"\n got {a}\nwant {b}"
+        assert _close(a, b), f"\n got {a}\nwant {b}"
