@@ -53,3 +53,14 @@ def ntz_literal(value) -> Column:
         value = dt.datetime(value.year, value.month, value.day)
     # Text casts to TIMESTAMP_NTZ without any time zone.
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def event_time(col) -> Column:
+    """Wall-clock NTZ as a TIMESTAMP at the same UTC instant, for watermarks
+    and stream windows; no session time zone is involved."""
+    return F.timestamp_micros(epoch_micros(col))
+
+
+def wall_clock(col) -> Column:
+    """Inverse of :func:`event_time`: a TIMESTAMP back to wall-clock NTZ."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_c(col)), F.lit(_EPOCH).cast("timestamp_ntz"))

@@ -63,3 +63,18 @@ def load_tables(spark: SparkSession, path: str, names=None) -> dict[str, DataFra
     """Read the exported tables (or the given names) with their fixed schemas."""
     names = list(names or schemas.EXPORTED)
     return {n: read_table(spark, path, n) for n in names}
+
+
+def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read one table as a stream of Parquet files with its fixed schema.
+
+    A table stored as a folder is streamed as it is: every new file dropped
+    into it is a new batch.  A table stored as a single file is streamed from
+    its folder with a filter on its file name."""
+    location = table_path(path, name)
+    reader = spark.readStream.schema(schemas.ALL[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if os.path.isfile(location):
+        return reader.option("pathGlobFilter", os.path.basename(location)).parquet(os.path.dirname(location))
+    return reader.parquet(location)
