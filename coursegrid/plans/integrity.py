@@ -19,9 +19,10 @@ def load_tables(spark: SparkSession, path: str) -> DataFrame:
     count all rows and distinct rows of each."""
     tables = read_exported(spark, path)
     parts = [
-        df.agg(F.count("*").alias("n_rows")).crossJoin(df.distinct().agg(F.count("*").alias("n_distinct"))).select(
-            F.lit(name).alias("table_name"), "n_rows", "n_distinct"
-        )
+        df.groupBy(*df.columns)
+        .agg(F.count("*").alias("_copies"))
+        .agg(F.sum("_copies").cast("long").alias("n_rows"), F.count("*").alias("n_distinct"))
+        .select(F.lit(name).alias("table_name"), F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"), "n_distinct")
         for name, df in tables.items()
     ]
     return reduce(DataFrame.unionByName, parts)

@@ -234,8 +234,8 @@ def idle_sessions_stream(spark: SparkSession, path: str, out_dir: str | None = N
 
 
 def _last_batch(spark, root) -> int:
-    ids = read_batches(spark, root, T.StructType([])).select("batch_id").distinct().collect()
-    return max([r[0] for r in ids], default=-1)
+    last = read_batches(spark, root, T.StructType([])).agg(F.max("batch_id")).first()[0]
+    return -1 if last is None else int(last)
 
 
 def session_states_stream(spark: SparkSession, path: str, out_dir: str | None = None, gap_seconds: int = 300,
