@@ -21,6 +21,14 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
+def _sliced(df: DataFrame, bucket) -> tuple[DataFrame, str, bool]:
+    """Use ``bucket`` as the slice column: an existing column name is used as
+    it is (so a partitioning on it is kept), an expression becomes ``_bkt``."""
+    if isinstance(bucket, str):
+        return df, bucket, False
+    return df.withColumn("_bkt", bucket), "_bkt", True
+
+
 def id_bucket(col: str, width: int = 1_000_000) -> Column:
     """Range bucket of a numeric id: ids [k*width, (k+1)*width) share bucket k."""
     return F.floor(F.col(col) / F.lit(width)).cast("long")
@@ -40,21 +48,17 @@ def running_total(
     which numbers the rows 1, 2, ... in order."""
     keys = list(keys)
     value = F.lit(1).cast("long") if value is None else value
-    base = df.withColumn("_bkt", bucket).withColumn("_val", value)
-    per_bucket = base.groupBy(*keys, "_bkt").agg(F.sum("_val").alias("_bsum"))
-    before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        *keys, "_bkt", F.coalesce(F.sum("_bsum").over(before), F.lit(0)).alias("_off")
-    )
+    base, b, made = _sliced(df, bucket)
+    base = base.withColumn("_val", value)
+    per_bucket = base.groupBy(*keys, b).agg(F.sum("_val").alias("_bsum"))
+    before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(*keys, b, F.coalesce(F.sum("_bsum").over(before), F.lit(0)).alias("_off"))
     upto = 0 if include_current else -1
-    inside = (
-        Window.partitionBy(*keys, "_bkt")
-        .orderBy(*_cols(order))
-        .rowsBetween(Window.unboundedPreceding, upto)
-    )
-    return base.join(offsets, [*keys, "_bkt"]).withColumn(
+    inside = Window.partitionBy(*keys, b).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, upto)
+    result = base.join(offsets, [*keys, b]).withColumn(
         out, F.col("_off") + F.coalesce(F.sum("_val").over(inside), F.lit(0))
-    ).drop("_bkt", "_val", "_off")
+    ).drop("_val", "_off")
+    return result.drop("_bkt") if made else result
 
 
 def number_rows(
@@ -75,23 +79,17 @@ def with_previous(
     """Add ``out``: the value of ``col`` on the previous row of the same key in
     ``order`` (NULL on the first row)."""
     keys = list(keys)
-    base = df.withColumn("_bkt", bucket)
-    last_of_bucket = base.groupBy(*keys, "_bkt").agg(
-        F.max_by(F.col(col), F.struct(*_cols(order))).alias("_last")
-    )
-    prev_bucket = Window.partitionBy(*keys).orderBy("_bkt")
-    carry = last_of_bucket.select(*keys, "_bkt", F.lag("_last").over(prev_bucket).alias("_carry"))
-    inside = Window.partitionBy(*keys, "_bkt").orderBy(*_cols(order))
-    return (
-        base.join(carry, [*keys, "_bkt"])
-        .withColumn(
-            out,
-            F.when(F.row_number().over(inside) == 1, F.col("_carry")).otherwise(
-                F.lag(col).over(inside)
-            ),
-        )
-        .drop("_bkt", "_carry")
+    base, b, made = _sliced(df, bucket)
+    last_of_bucket = base.groupBy(*keys, b).agg(F.max_by(F.col(col), F.struct(*_cols(order))).alias("_last"))
+    prev_bucket = Window.partitionBy(*keys).orderBy(b)
+    carry = last_of_bucket.select(*keys, b, F.lag("_last").over(prev_bucket).alias("_carry"))
+    inside = Window.partitionBy(*keys, b).orderBy(*_cols(order))
+    result = (
+        base.join(carry, [*keys, b])
+        .withColumn(out, F.when(F.row_number().over(inside) == 1, F.col("_carry")).otherwise(F.lag(col).over(inside)))
+        .drop("_carry")
     )
+    return result.drop("_bkt") if made else result
 
 
 def last_non_null(
@@ -106,18 +104,18 @@ def last_non_null(
     """Add ``out``: the last non-NULL value of ``col`` among the key's rows up to
     this row in ``order`` (or up to the previous row)."""
     keys = list(keys)
-    base = df.withColumn("_bkt", bucket)
-    per_bucket = base.filter(F.col(col).isNotNull()).groupBy(*keys, "_bkt").agg(
-        F.max_by(F.col(col), F.struct(*_cols(order))).alias("_blast")
+    base, b, made = _sliced(df, bucket)
+    # Every slice needs a carry, also those without any non-NULL value.
+    per_bucket = base.groupBy(*keys, b).agg(
+        F.max_by(F.col(col), F.when(F.col(col).isNotNull(), F.struct(*_cols(order)))).alias("_blast")
     )
-    # Buckets without any non-NULL value still need the carry, so carry over all buckets.
-    all_buckets = base.select(*keys, "_bkt").dropDuplicates().join(per_bucket, [*keys, "_bkt"], "left")
-    before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    carry = all_buckets.select(*keys, "_bkt", F.last("_blast", ignorenulls=True).over(before).alias("_carry"))
+    before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(*keys, b, F.last("_blast", ignorenulls=True).over(before).alias("_carry"))
     upto = 0 if include_current else -1
-    inside = Window.partitionBy(*keys, "_bkt").orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, upto)
-    return (
-        base.join(carry, [*keys, "_bkt"])
+    inside = Window.partitionBy(*keys, b).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, upto)
+    result = (
+        base.join(carry, [*keys, b])
         .withColumn(out, F.coalesce(F.last(col, ignorenulls=True).over(inside), F.col("_carry")))
-        .drop("_bkt", "_carry")
+        .drop("_carry")
     )
+    return result.drop("_bkt") if made else result

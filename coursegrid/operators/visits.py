@@ -12,25 +12,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursegrid.functions.timefmt import seconds_between, to_hour, to_second
-from coursegrid.operators.logs import dedupe
+from coursegrid.sources.sinks import ensure_checkpoint_dir
 from coursegrid.operators.ordered import last_non_null, running_total, with_previous
 
 ORDER = ["ts", "event_id"]
 DAY_SECONDS = 86_400
 
 
+SLICE = "_hour"
+
+
+def by_user_hour(events: DataFrame) -> DataFrame:
+    """Hash-partition events by (user_id, hour) and drop repeated event_ids.
+
+    Repeats are exact copies, so they share user and hour: de-duplicating
+    inside this partitioning costs no extra shuffle.  The result is
+    checkpointed to the shared folder: the checkpoint keeps its partitioning,
+    so the several per-slice aggregates and windows that follow read it
+    without shuffling the log again, and a lost executor never recomputes
+    the shuffle."""
+    ensure_checkpoint_dir(events.sparkSession)
+    sliced = events.withColumn(SLICE, to_hour("ts"))
+    return sliced.repartition("user_id", SLICE).dropDuplicates(["user_id", SLICE, "event_id"]).checkpoint()
+
+
 def requests_of_users(log: DataFrame) -> DataFrame:
     """Signed-in requests, each event once, ts truncated to the second."""
-    return (
-        dedupe(log)
-        .filter(F.col("user_id").isNotNull())
-        .select("event_id", "user_id", to_second("ts").alias("ts"), "action")
+    events = log.filter(F.col("user_id").isNotNull()).select(
+        "event_id", "user_id", to_second("ts").alias("ts"), "action"
     )
+    return by_user_hour(events)
+
+
+def _slice(events: DataFrame):
+    return SLICE if SLICE in events.columns else to_hour("ts")
 
 
 def gaps(events: DataFrame) -> DataFrame:
     """Adds prev_ts and gap (whole seconds since the user's previous request)."""
-    e = with_previous(events, ["user_id"], ORDER, to_hour("ts"), "ts", "prev_ts")
+    e = with_previous(events, ["user_id"], ORDER, _slice(events), "ts", "prev_ts")
     return e.withColumn("gap", seconds_between("prev_ts", "ts"))
 
 
@@ -42,7 +62,7 @@ def split_visits(events: DataFrame, gap_seconds: int = 300, wrap_days: bool = Fa
     measured = F.col("gap") % F.lit(DAY_SECONDS) if wrap_days else F.col("gap")
     e = e.withColumn("_start", F.col("prev_ts").isNull() | (measured > F.lit(gap_seconds)))
     e = e.withColumn("_hidden", ~F.col("_start") & (F.col("gap") > F.lit(gap_seconds)))
-    return running_total(e, ["user_id"], ORDER, to_hour("ts"), F.col("_start").cast("long"), "session_no")
+    return running_total(e, ["user_id"], ORDER, _slice(e), F.col("_start").cast("long"), "session_no")
 
 
 def idle_sessions(log: DataFrame, gap_seconds: int = 300, wrap_days: bool = False) -> DataFrame:
@@ -101,12 +121,12 @@ def session_states(log: DataFrame, gap_seconds: int = 300) -> DataFrame:
     logged in.  So the replay is a last-non-NULL scan over marks, with a
     reset mark at each split, plus the gap to the previous event.
     """
-    events = dedupe(log).select("event_id", "user_id", to_second("ts").alias("ts"), "action")
-    users = gaps(events.filter(F.col("user_id").isNotNull()))
+    events = log.select("event_id", "user_id", to_second("ts").alias("ts"), "action")
+    users = gaps(by_user_hour(events.filter(F.col("user_id").isNotNull())))
     split = F.col("prev_ts").isNull() | (F.col("gap") > F.lit(gap_seconds))
     mark = F.when(F.col("action").isin("login", "logout"), F.col("action")).when(split, F.lit("none"))
     users = users.withColumn("_split", split).withColumn("_mark", mark)
-    users = last_non_null(users, ["user_id"], ORDER, to_hour("ts"), "_mark", "_before", include_current=False)
+    users = last_non_null(users, ["user_id"], ORDER, SLICE, "_mark", "_before", include_current=False)
     was_in = F.coalesce(F.col("_before") == "login", F.lit(False))
     still_in = was_in & ~F.col("_split")
     expired = was_in & F.col("_split")
@@ -117,5 +137,5 @@ def session_states(log: DataFrame, gap_seconds: int = 300) -> DataFrame:
         .otherwise(F.when(still_in, "active").when(expired, "expired").otherwise("anonymous"))
     )
     labelled = users.select("event_id", "user_id", "ts", "action", state.alias("state"))
-    anonymous = events.filter(F.col("user_id").isNull()).withColumn("state", F.lit("anonymous"))
+    anonymous = events.filter(F.col("user_id").isNull()).dropDuplicates(["event_id"]).withColumn("state", F.lit("anonymous"))
     return labelled.unionByName(anonymous)
