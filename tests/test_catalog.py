@@ -33,6 +33,7 @@ def test_catalog_rules_on_small_rows(spark):
     NULL capacity never fills; an enrolled user reads NO."""
     from coursegrid.operators import catalog as ops
 
+    # Made-up courses, accounts and enrolments for the test.
     courses = spark.createDataFrame(
         [(1, "a", 10, 1, None, 1), (2, "b", 10, 2, None, 2), (3, "c", 10, None, None, 3), (4, "d", None, 1, None, 4)],
         "course_id long, course_name string, course_owner long, max_number_of_students int, duration timestamp_ntz, channel_id long",

@@ -51,7 +51,7 @@ def test_communities_match_union_find(spark, data):
 
 
 def test_communities_on_a_chain(spark):
-    # a path graph needs several rounds: 1-2 in ch 10, 2-3 in ch 11, 3-4 in ch 12; 7 alone in ch 13
+    # Made-up messages for the test: a path graph needs several rounds: 1-2 in ch 10, 2-3 in ch 11, 3-4 in ch 12; 7 alone in ch 13
     ts = dt.datetime(2026, 1, 5)
     rows = [(10, 1, ts, "a"), (10, 2, ts, "b"), (11, 2, ts, "c"), (11, 3, ts, "d"), (12, 3, ts, "e"),
             (12, 4, ts, "f"), (13, 7, ts, "g"), (1, 9, ts, "lounge only")]

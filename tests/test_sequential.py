@@ -181,6 +181,7 @@ def test_key_violations_on_planted_rows(spark, tmp_path):
         return spark.createDataFrame(rows, schemas.ALL[name])
 
     ts = dt.datetime(2026, 1, 5, 9, 0, 1)
+    # Made-up rows for the test: invented accounts, hashes and keys with planted clashes.
     tables = {
         "users": df("users", [(1, "Ána", "h", "A", True), (2, "ana", "h", "B", True), (3, "ana ", "h", "C", False),
                               (3, "x", "h", "D", False), (None, "y", "h", "E", True)]),
