@@ -84,10 +84,10 @@ def with_next(documents: DataFrame, columns: list[str], derive: dict[str, Column
     cuts = documents.select(F.col("doc_id").cast("double").alias("id")).approxQuantile("id", [i / slices for i in range(1, slices)], 0.25 / slices)
     bounds = sorted({float("-inf"), 0.0, float("inf"), *(cuts or [])})
     rows = documents.select("doc_id", *columns, F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf"))).alias("_id"))
-    sliced = Bucketizer(splits=bounds, inputCol="_id", outputCol="_slice").transform(rows).drop("_id")
+    sliced = Bucketizer(splits=bounds, inputCol="_id", outputCol="_slice").transform(rows).drop("_id").withColumn("_slice", F.col("_slice").cast("int"))
     firsts = sliced.groupBy("_slice").agg(F.max("doc_id").alias("first")).orderBy("_slice").collect()
     follows = [(row["_slice"], row["first"], firsts[(i + 1) % len(firsts)]["_slice"]) for i, row in enumerate(firsts)]
-    leads = spark.createDataFrame(follows, "_slice double, _first long, _before double")
+    leads = spark.createDataFrame(follows, "_slice int, _first long, _before int")
     own = F.array(F.struct(F.col("_slice").alias("slice"), F.lit(False).alias("borrowed")))
     lent = F.array(F.struct(F.col("_before").alias("slice"), F.lit(True).alias("borrowed")))
     placed = sliced.join(F.broadcast(leads), "_slice").select(
