@@ -151,25 +151,24 @@ def post_outcomes(chat_events: DataFrame, users: DataFrame, channels: DataFrame,
     a smaller event_id has it) and stored.  The key is (user_id, channel_id, ts
     truncated to the second)."""
     posts = chat_events.filter(F.col("kind") == "post").dropDuplicates(["event_id"])
-    variant = payloads.parsed("payload")
-    message = payloads.message_text(variant)
     known_users = users.select("user_id").dropDuplicates().withColumn("_u", F.lit(True))
     known_channels = channels.select("channel_id").dropDuplicates().withColumn("_c", F.lit(True))
     checked = (
         posts.select(
             "event_id", "ts", "user_id", "channel_id", "payload",
-            to_second("ts").alias("key_ts"), message.alias("message"),
+            to_second("ts").alias("key_ts"), payloads.parsed("payload").alias("_parsed"),
         )
+        .withColumn("message", F.col("_parsed.message"))
         .join(known_users, "user_id", "left")
         .join(known_channels, "channel_id", "left")
         .withColumn(
             "problem",
             F.coalesce(
-                payloads.post_problem("payload", F.col("message")),
+                payloads.post_problem(F.col("_parsed.valid"), F.col("message")),
                 F.when(F.col("_u").isNull(), "unknown_user").when(F.col("_c").isNull(), "unknown_channel"),
             ),
         )
-        .drop("_u", "_c")
+        .drop("_u", "_c", "_parsed")
     )
     stored_keys = distinct_messages(messages).select(
         "user_id", "channel_id", F.col("ts").alias("key_ts"), F.lit(True).alias("_stored"), F.lit(None).cast("long").alias("_eid")

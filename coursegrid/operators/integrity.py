@@ -44,9 +44,10 @@ def key_violations(tables: dict[str, DataFrame]) -> DataFrame:
             F.sum("_copies").alias("n")
         )
         out.append(_rows(name, "repeated_row", repeated))
-        for c in schemas.REQUIRED[name]:
-            nulls = df.filter(F.col(c).isNull()).agg(F.count("*").alias("n")).filter(F.col("n") > 0)
-            out.append(_rows(name, "null_key", nulls.withColumn("key", F.lit(c))))
+        required = schemas.REQUIRED[name]
+        nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required])
+        by_column = F.explode(F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).alias("n")) for c in required]))
+        out.append(_rows(name, "null_key", nulls.select(by_column.alias("_n")).select("_n.*").filter("n > 0")))
         distinct_rows = copies.drop("_copies")
         keyed = distinct_rows.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in pk]))
         dup = keyed.groupBy(*pk).agg(F.count("*").alias("n")).filter(F.col("n") > 1).select(key_text(pk).alias("key"), "n")
@@ -62,8 +63,8 @@ def orphan_rows(tables: dict[str, DataFrame]) -> DataFrame:
     out = []
     for child, col, parent, pcol in schemas.FOREIGN_KEYS:
         parents = tables[parent].select(F.col(pcol).alias(col)).filter(F.col(col).isNotNull()).dropDuplicates()
-        rows = tables[child].dropDuplicates().filter(F.col(col).isNotNull())
-        missing = rows.join(parents, col, "left_anti").groupBy(col).agg(F.count("*").alias("n"))
+        rows = tables[child].filter(F.col(col).isNotNull())
+        missing = rows.join(parents, col, "left_anti").dropDuplicates().groupBy(col).agg(F.count("*").alias("n"))
         out.append(
             missing.select(
                 F.lit(child).alias("table_name"), F.lit(col).alias("column_name"), F.col(col).alias("key"), F.col("n").cast("long")

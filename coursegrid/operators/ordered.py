@@ -29,6 +29,13 @@ def _sliced(df: DataFrame, bucket) -> tuple[DataFrame, str, bool]:
     return df.withColumn("_bkt", bucket), "_bkt", True
 
 
+def _join_slices(rows: DataFrame, slices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Attach each slice's values to its rows; NULL keys match each other."""
+    renamed = slices.select(*[F.col(k).alias(f"_slice_{k}") if k in keys else F.col(k) for k in slices.columns])
+    same = [F.col(k).eqNullSafe(F.col(f"_slice_{k}")) for k in keys]
+    return rows.join(renamed, same).drop(*[f"_slice_{k}" for k in keys])
+
+
 def id_bucket(col: str, width: int = 1_000_000) -> Column:
     """Range bucket of a numeric id: ids [k*width, (k+1)*width) share bucket k."""
     return F.floor(F.col(col) / F.lit(width)).cast("long")
@@ -55,7 +62,7 @@ def running_total(
     offsets = per_bucket.select(*keys, b, F.coalesce(F.sum("_bsum").over(before), F.lit(0)).alias("_off"))
     upto = 0 if include_current else -1
     inside = Window.partitionBy(*keys, b).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, upto)
-    result = base.join(offsets, [*keys, b]).withColumn(
+    result = _join_slices(base, offsets, [*keys, b]).withColumn(
         out, F.col("_off") + F.coalesce(F.sum("_val").over(inside), F.lit(0))
     ).drop("_val", "_off")
     return result.drop("_bkt") if made else result
@@ -85,7 +92,7 @@ def with_previous(
     carry = last_of_bucket.select(*keys, b, F.lag("_last").over(prev_bucket).alias("_carry"))
     inside = Window.partitionBy(*keys, b).orderBy(*_cols(order))
     result = (
-        base.join(carry, [*keys, b])
+        _join_slices(base, carry, [*keys, b])
         .withColumn(out, F.when(F.row_number().over(inside) == 1, F.col("_carry")).otherwise(F.lag(col).over(inside)))
         .drop("_carry")
     )
@@ -114,7 +121,7 @@ def last_non_null(
     upto = 0 if include_current else -1
     inside = Window.partitionBy(*keys, b).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, upto)
     result = (
-        base.join(carry, [*keys, b])
+        _join_slices(base, carry, [*keys, b])
         .withColumn(out, F.coalesce(F.last(col, ignorenulls=True).over(inside), F.col("_carry")))
         .drop("_carry")
     )

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from coursegrid.functions.timefmt import seconds_between, ntz_literal, to_second
 from coursegrid.functions.tokens import canonical_uuid_bytes
-from coursegrid.operators.logs import dedupe
 
 SESSION_COLUMNS = ["user_id", "uuid", "ts"]
 
@@ -23,7 +22,7 @@ def _known(events: DataFrame, users: DataFrame) -> DataFrame:
 def upsert_sessions(access_log: DataFrame, sessions: DataFrame, users: DataFrame) -> DataFrame:
     """Each known user's last login (greatest ts, then event_id) replaces or
     inserts their session; other sessions stay as they are."""
-    logins = _known(dedupe(access_log).filter(F.col("action") == "login"), users)
+    logins = _known(access_log.filter(F.col("action") == "login"), users)
     last = logins.groupBy("user_id").agg(F.max(F.struct("ts", "event_id", "token")).alias("_w")).select(
         "user_id", canonical_uuid_bytes(F.col("_w.token")).alias("uuid"), to_second(F.col("_w.ts")).alias("ts")
     )
@@ -39,7 +38,7 @@ def remove_sessions(access_log: DataFrame, sessions: DataFrame) -> DataFrame:
 def refresh_sessions(access_log: DataFrame, sessions: DataFrame, users: DataFrame) -> DataFrame:
     """The last login or logout of each known user decides: a login sets the
     session, a logout removes it; users without such events keep theirs."""
-    marks = _known(dedupe(access_log).filter(F.col("action").isin("login", "logout")), users)
+    marks = _known(access_log.filter(F.col("action").isin("login", "logout")), users)
     last = marks.groupBy("user_id").agg(F.max(F.struct("ts", "event_id", "action", "token")).alias("_w"))
     set_rows = last.filter(F.col("_w.action") == "login").select(
         "user_id", canonical_uuid_bytes(F.col("_w.token")).alias("uuid"), to_second(F.col("_w.ts")).alias("ts")

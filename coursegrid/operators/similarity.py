@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursegrid.sources.sinks import ensure_checkpoint_dir
+from coursegrid.operators.graph import connected_components
 
 
 def course_members(enrolments: DataFrame, courses: DataFrame) -> DataFrame:
@@ -68,33 +68,13 @@ def course_similarity_ranking(enrolments: DataFrame, courses: DataFrame, k: int
     )
 
 
-def user_channel_communities(messages: DataFrame, skip_channels=(1,), max_rounds: int = 100) -> DataFrame:
+def user_channel_communities(messages: DataFrame, skip_channels=(1,)) -> DataFrame:
     """Connected components of users linked by posting in the same channel.
 
-    Min-label propagation on the user-channel graph: a channel takes the
-    smallest label of its users, a user the smallest label of its channels.
-    Each round is two aggregations; labels are checkpointed to the shared
-    folder every round so lineage stays short and a lost executor only
-    repeats one round.  Stops when no label changes."""
-    ensure_checkpoint_dir(messages.sparkSession)
-    edges = (
-        messages.filter(~F.col("channel_id").isin(list(skip_channels)))
-        .select("user_id", "channel_id")
-        .dropDuplicates()
-        .checkpoint()
-    )
-    labels = edges.select("user_id").dropDuplicates().withColumn("label", F.col("user_id")).checkpoint()
-    for _ in range(max_rounds):
-        channel_label = edges.join(labels, "user_id").groupBy("channel_id").agg(F.min("label").alias("clabel"))
-        new = edges.join(channel_label, "channel_id").groupBy("user_id").agg(F.min("clabel").alias("label"))
-        new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "user_id").filter(
-            F.col("label") < F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"communities did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    return labels.join(sizes, "label").select("user_id", F.col("label").alias("community"), "size")
+    Each user is linked to the channel's smallest user only, which connects the
+    same users as all pairs would."""
+    posted = messages.filter(~F.col("channel_id").isin(list(skip_channels))).select("user_id", "channel_id").dropDuplicates()
+    smallest = posted.groupBy("channel_id").agg(F.min("user_id").alias("b"))
+    found = connected_components(posted.join(smallest, "channel_id").select(F.col("user_id").alias("a"), "b"))
+    sizes = found.groupBy("component").agg(F.count("*").alias("size"))
+    return found.join(sizes, "component").select(F.col("node").alias("user_id"), F.col("component").alias("community"), "size")

@@ -8,7 +8,7 @@ active account does not serialise the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursegrid.functions.timefmt import seconds_between, to_hour, to_second
@@ -36,14 +36,6 @@ def by_user_hour(events: DataFrame) -> DataFrame:
     return sliced.repartition("user_id", SLICE).dropDuplicates(["user_id", SLICE, "event_id"]).checkpoint()
 
 
-def requests_of_users(log: DataFrame) -> DataFrame:
-    """Signed-in requests, each event once, ts truncated to the second."""
-    events = log.filter(F.col("user_id").isNotNull()).select(
-        "event_id", "user_id", to_second("ts").alias("ts"), "action"
-    )
-    return by_user_hour(events)
-
-
 def _slice(events: DataFrame):
     return SLICE if SLICE in events.columns else to_hour("ts")
 
@@ -54,25 +46,36 @@ def gaps(events: DataFrame) -> DataFrame:
     return e.withColumn("gap", seconds_between("prev_ts", "ts"))
 
 
-def split_visits(events: DataFrame, gap_seconds: int = 300, wrap_days: bool = False) -> DataFrame:
-    """Adds session_no to every request: a new visit starts at the first request
-    and after every gap above ``gap_seconds``.  With ``wrap_days`` the gap is
-    measured modulo one day, as the services' idle check actually did."""
-    e = gaps(events)
-    measured = F.col("gap") % F.lit(DAY_SECONDS) if wrap_days else F.col("gap")
-    e = e.withColumn("_start", F.col("prev_ts").isNull() | (measured > F.lit(gap_seconds)))
-    e = e.withColumn("_hidden", ~F.col("_start") & (F.col("gap") > F.lit(gap_seconds)))
-    return running_total(e, ["user_id"], ORDER, _slice(e), F.col("_start").cast("long"), "session_no")
+def _visits_in_slices(log: DataFrame, gap_seconds: int) -> DataFrame:
+    """Each user's visits as they look within single hours: user_id, start_ts,
+    end_ts and n_requests.  The log is shuffled once, by user and hour."""
+    events = log.filter(F.col("user_id").isNotNull()).select("event_id", "user_id", to_second("ts").alias("ts")).withColumn(SLICE, to_hour("ts"))
+    once = events.repartition("user_id", SLICE).dropDuplicates(["user_id", SLICE, "event_id"])
+    in_order = Window.partitionBy("user_id", SLICE).orderBy(*ORDER)
+    gap = seconds_between(F.lag("ts").over(in_order), F.col("ts"))
+    parted = once.withColumn("_start", (gap > F.lit(gap_seconds)).cast("long")).withColumn("_part", F.coalesce(F.sum("_start").over(in_order), F.lit(0)))
+    return parted.groupBy("user_id", SLICE, "_part").agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("n_requests")
+    )
 
 
 def idle_sessions(log: DataFrame, gap_seconds: int = 300, wrap_days: bool = False) -> DataFrame:
-    """One row per visit: user_id, session_no, start_ts, end_ts, n_requests
-    (and hidden_gaps, the gaps a day-wrapped clock failed to see, with ``wrap_days``)."""
-    v = split_visits(requests_of_users(log), gap_seconds, wrap_days)
-    aggs = [F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("n_requests")]
+    """One row per visit: user_id, session_no, start_ts, end_ts, n_requests.
+
+    A visit starts at a user's first request and after every gap above
+    ``gap_seconds``.  With ``wrap_days`` gaps are measured modulo one day, as the
+    services' idle check did, and hidden_gaps counts those it failed to see.
+    Visits are first built within hours, then joined where an hour's last visit
+    goes on in a later one; that table has a row per visit and hour at most."""
+    in_order = Window.partitionBy("user_id").orderBy("start_ts")
+    parts = _visits_in_slices(log, gap_seconds).withColumn("_gap", seconds_between(F.lag("end_ts").over(in_order), F.col("start_ts")))
+    measured = F.col("_gap") % F.lit(DAY_SECONDS) if wrap_days else F.col("_gap")
+    starts = F.col("_gap").isNull() | (measured > F.lit(gap_seconds))
+    joined = parts.withColumn("_start", starts).withColumn("session_no", F.sum(F.col("_start").cast("long")).over(in_order))
+    aggs = [F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("n_requests").alias("n_requests")]
     if wrap_days:
-        aggs.append(F.count(F.when(F.col("_hidden"), 1)).alias("hidden_gaps"))
-    return v.groupBy("user_id", "session_no").agg(*aggs)
+        aggs.append(F.count(F.when(~F.col("_start") & (F.col("_gap") > F.lit(gap_seconds)), 1)).alias("hidden_gaps"))
+    return joined.groupBy("user_id", "session_no").agg(*aggs)
 
 
 def visit_length_stats(visits: DataFrame) -> DataFrame:
@@ -99,9 +102,10 @@ def peak_concurrent_visits(visits: DataFrame) -> DataFrame:
         F.greatest("start_ts", day_start).alias("s"),
         F.least("end_ts", F.timestamp_add("SECOND", F.lit(DAY_SECONDS - 1), day_start)).alias("e"),
     )
+    after = F.timestamp_add("SECOND", F.lit(1), "e")
+    ends = F.array(F.struct(F.col("s").alias("t"), F.lit(1).alias("d")), F.struct(after.alias("t"), F.lit(-1).alias("d")))
     points = (
-        pieces.select("day", F.col("s").alias("t"), F.lit(1).alias("d"))
-        .unionByName(pieces.select("day", F.timestamp_add("SECOND", F.lit(1), "e").alias("t"), F.lit(-1).alias("d")))
+        pieces.select("day", F.inline(ends))
         .groupBy("day", "t")
         .agg(F.sum("d").cast("long").alias("d"))
     )

@@ -72,7 +72,9 @@ def write_messages_by_date(spark: SparkSession, path: str, out_dir: str | None =
     date as read back from the written folder."""
     out = out_dir or sinks.new_output_dir(spark, "write_messages_by_date")
     rows = Tables(spark, path).messages.dropDuplicates().withColumn("msg_date", F.to_date("ts"))
-    sinks.write_new(rows, out, partition_by=["msg_date"])
+    # Rows of a date go to few tasks, so that it gets few files.
+    dealt = rows.repartition("msg_date", F.pmod(F.xxhash64("channel_id", "user_id", "ts"), F.lit(4)))
+    sinks.write_new(dealt, out, partition_by=["msg_date"])
     back = spark.read.schema(rows.schema).parquet(out)
     return back.groupBy("msg_date").agg(F.count("*").alias("n"))
 

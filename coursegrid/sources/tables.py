@@ -8,6 +8,8 @@ column with another name or type is an error, never a silent cast.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,16 +28,24 @@ def _describe(schema) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
+def check_files(spark: SparkSession, location: str, name: str) -> None:
+    """Compare the schema of every file of a table with the fixed one.
+
+    Executors read the footers, several files at a time."""
+    expected = _describe(schemas.ALL[name])
+    files = spark.read.schema(schemas.ALL[name]).parquet(location).inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        for file, found in zip(files, pool.map(lambda f: _describe(spark.read.parquet(unquote(f)).schema), files)):
+            if found != expected:
+                raise SchemaMismatch(f"{name}: expected {expected}, found {found} in {file}")
+
+
 def read_table(spark: SparkSession, path: str, name: str, check: bool = True) -> DataFrame:
     """Read one table with its fixed schema, failing on any schema difference."""
     expected = schemas.ALL[name]
     location = table_path(path, name)
     if check:
-        found = spark.read.parquet(location).schema
-        if _describe(found) != _describe(expected):
-            raise SchemaMismatch(
-                f"{name}: expected {_describe(expected)}, found {_describe(found)} at {location}"
-            )
+        check_files(spark, location, name)
     return spark.read.schema(expected).parquet(location)
 
 

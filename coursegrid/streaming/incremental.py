@@ -1,41 +1,49 @@
 """Building blocks for exactly-once micro-batch jobs with Parquet outputs.
 
-Every micro-batch writes into folders named after its batch id and replaces
-them when a batch is replayed after a failure, so a restart from the
-checkpoint neither loses nor repeats rows.  Rows that cannot be final yet
-(their order may still change because late rows can arrive) are kept as a
-versioned Parquet table between batches.
+Every micro-batch appends one folder per output, named after its batch id.  A
+batch that is replayed after a failure finds the folders it completed and leaves
+them; a half-written one is never seen, since folders are renamed into place.
+Rows count however late they are: repeats are found among the stored events of
+the same dates, not within a time limit.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coursegrid.functions.timefmt import event_time
-
-DEFAULT_LATENESS = "4 days"  # longer than the three days rows may arrive late
-
 
 def batch_dir(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch_id={batch_id}")
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write (or, on replay, rewrite) one batch's rows."""
-    df.write.mode("overwrite").parquet(batch_dir(root, batch_id))
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _file_system(spark, path)
     return fs.exists(hpath)
 
 
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write one batch's rows, unless an earlier attempt completed them."""
+    spark, target = df.sparkSession, batch_dir(root, batch_id)
+    if _exists(spark, target):
+        return
+    attempt = os.path.join(root, f"_attempt-{uuid.uuid4().hex}")
+    df.write.partitionBy(*partition_by).parquet(attempt)
+    source, fs = _file_system(spark, attempt)
+    if not fs.rename(source, _file_system(spark, target)[0]):
+        raise OSError(f"{attempt} can't be renamed to {target}")
+
+
 def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """All rows written by earlier batches (batch_id < ``before``)."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
@@ -45,24 +53,30 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: i
     return df if before is None else df.filter(F.col("batch_id") < before)
 
 
-def read_version(spark: SparkSession, root: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    """The state table written by batch ``batch_id`` (empty when none)."""
-    path = batch_dir(root, batch_id)
-    if batch_id < 0 or not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+def events_once(stream: DataFrame, events_root: str, columns: list[str], handle: Callable[[DataFrame, int], None]):
+    """A stream writer that hands ``handle`` each event_id's first row only.
+
+    ``columns`` of these rows are stored under ``events_root`` by date.  A batch
+    reads back the dates that it has rows of, since repeats are exact copies."""
+    spark = stream.sparkSession
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        day = F.coalesce(F.to_date("ts"), F.lit("0001-01-01").cast("date"))
+        rows = batch.dropDuplicates(["event_id"]).withColumn("day", day).persist()
+        days = [row["day"] for row in rows.select("day").distinct().collect()]
+        seen = read_batches(spark, events_root, stored_events(stream, columns), before=batch_id).filter(F.col("day").isin(days))
+        fresh = rows.join(seen.select("event_id"), "event_id", "left_anti").persist()
+        write_batch(fresh.select(*columns, "day"), events_root, batch_id, ("day",))
+        handle(fresh.drop("day"), batch_id)
+        fresh.unpersist()
+        rows.unpersist()
 
-def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of each key written by the latest batch (for update-mode outputs)."""
-    cols = [c for c in df.columns if c not in keys and c != "batch_id"]
-    best = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_v"))
-    return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols])
+    return stream.writeStream.foreachBatch(apply)
 
 
-def with_event_time(df: DataFrame, lateness: str = DEFAULT_LATENESS, col: str = "ts") -> DataFrame:
-    """Add the TIMESTAMP event time ``et`` and a watermark ``lateness`` behind it."""
-    return df.withColumn("et", event_time(col)).withWatermark("et", lateness)
+def stored_events(stream: DataFrame, columns: list[str]) -> T.StructType:
+    """The schema of the events that :func:`events_once` stores."""
+    return T.StructType([stream.schema[c] for c in columns] + [T.StructField("day", T.DateType())])
 
 
 def run_available(query_builder, checkpoint: str):

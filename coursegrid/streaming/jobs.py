@@ -9,24 +9,19 @@ resumes from the checkpoint.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coursegrid.functions.timefmt import chat_date, epoch_micros, to_second, wall_clock
+from coursegrid.functions.timefmt import chat_date, event_time, to_second, wall_clock
 from coursegrid.operators import chat as chat_ops
 from coursegrid.operators import loads as load_ops
 from coursegrid.operators import visits as visit_ops
 from coursegrid.sources import schemas, sinks
 from coursegrid.sources.tables import Tables, read_stream
-from coursegrid.streaming.incremental import (
-    DEFAULT_LATENESS, latest_per_key, read_batches, read_version, run_available, with_event_time, write_batch,
-)
-
-FAR_FUTURE = dt.datetime(9999, 1, 1)
+from coursegrid.streaming.incremental import events_once, read_batches, run_available, stored_events, write_batch
 
 
 def _dirs(spark, job, out_dir):
@@ -34,50 +29,51 @@ def _dirs(spark, job, out_dir):
     return out, os.path.join(out, "checkpoint")
 
 
-def _deduped(stream: DataFrame, lateness: str) -> DataFrame:
-    """Event-time watermark and removal of repeated event_ids within it."""
-    return with_event_time(stream, lateness).dropDuplicatesWithinWatermark(["event_id"])
+def request_metrics_stream(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Per-minute request, error and not-found counts and latency per service.
 
-
-def _windowed_updates(spark, job, out_dir, aggregated: DataFrame, keys: list[str]) -> DataFrame:
-    out, cp = _dirs(spark, job, out_dir)
-    updates = os.path.join(out, "updates")
-    run_available(
-        aggregated.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, updates, bid)), cp
+    Each batch appends its own sums; the result adds them up."""
+    out, cp = _dirs(spark, "request_metrics_stream", out_dir)
+    sums = os.path.join(out, "sums")
+    keys = ["window_start", "service"]
+    schema = T.StructType.fromDDL(
+        "window_start timestamp_ntz, service string, n long, n_errors long, n_not_found long, total_seconds double, max_seconds double"
     )
-    return latest_per_key(read_batches(spark, updates, aggregated.schema), keys)
-
-
-def request_metrics_stream(
-    spark: SparkSession, path: str, out_dir: str | None = None, lateness: str = DEFAULT_LATENESS
-) -> DataFrame:
-    """Per-minute request, error and not-found counts and latency per service."""
-    log = _deduped(read_stream(spark, path, "access_log"), lateness)
-    agg = log.groupBy(F.window("et", "1 minute").alias("w"), "service").agg(
-        F.count("*").alias("n"),
-        F.count(F.when(F.col("status") >= 500, 1)).alias("n_errors"),
-        F.count(F.when(F.col("status") == 404, 1)).alias("n_not_found"),
-        F.sum("seconds").alias("total_seconds"),
-        F.max("seconds").alias("max_seconds"),
-    ).select(wall_clock(F.col("w.start")).alias("window_start"), "service", "n", "n_errors", "n_not_found", "total_seconds", "max_seconds")
-    return _windowed_updates(spark, "request_metrics_stream", out_dir, agg, ["window_start", "service"])
-
-
-def live_channel_counts_stream(
-    spark: SparkSession, path: str, out_dir: str | None = None, lateness: str = DEFAULT_LATENESS
-) -> DataFrame:
+
+    def add(log: DataFrame, batch_id: int) -> None:
+        minute = F.date_trunc("minute", "ts").cast("timestamp_ntz").alias("window_start")
+        write_batch(
+            log.groupBy(minute, "service").agg(
+                F.count("*").alias("n"),
+                F.count(F.when(F.col("status") >= 500, 1)).alias("n_errors"),
+                F.count(F.when(F.col("status") == 404, 1)).alias("n_not_found"),
+                F.sum("seconds").alias("total_seconds"),
+                F.max("seconds").alias("max_seconds"),
+            ), sums, batch_id,
+        )
+
+    run_available(events_once(read_stream(spark, path, "access_log"), os.path.join(out, "events"), ["event_id"], add), cp)
+    added = [F.sum(c).alias(c) for c in ("n", "n_errors", "n_not_found", "total_seconds")]
+    return read_batches(spark, sums, schema).groupBy(*keys).agg(*added, F.max("max_seconds").alias("max_seconds"))
+
+
+def live_channel_counts_stream(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Chat posts and distinct authors per channel in five-minute windows.
 
-    The stream keeps one count per window, channel and author (exact, no
-    sets held in state); the final step sums them per window and channel."""
-    posts = _deduped(read_stream(spark, path, "chat_events").filter(F.col("kind") == "post"), lateness)
-    per_author = posts.groupBy(F.window("et", "5 minutes").alias("w"), "channel_id", "user_id").agg(
-        F.count("*").alias("n_posts")
-    ).select(wall_clock(F.col("w.start")).alias("window_start"), "channel_id", "user_id", "n_posts")
-    latest = _windowed_updates(
-        spark, "live_channel_counts_stream", out_dir, per_author, ["window_start", "channel_id", "user_id"]
-    )
-    return latest.groupBy("window_start", "channel_id").agg(
+    Each batch appends one count per window, channel and author; the result adds
+    them up, so authors are counted exactly."""
+    out, cp = _dirs(spark, "live_channel_counts_stream", out_dir)
+    counts = os.path.join(out, "counts")
+    schema = T.StructType.fromDDL("window_start timestamp_ntz, channel_id long, user_id long, n_posts long")
+
+    def add(posts: DataFrame, batch_id: int) -> None:
+        start = wall_clock(F.window(event_time("ts"), "5 minutes").start).alias("window_start")
+        write_batch(posts.groupBy(start, "channel_id", "user_id").agg(F.count("*").alias("n_posts")), counts, batch_id)
+
+    posts = read_stream(spark, path, "chat_events").filter(F.col("kind") == "post")
+    run_available(events_once(posts, os.path.join(out, "events"), ["event_id"], add), cp)
+    by_author = read_batches(spark, counts, schema).groupBy("window_start", "channel_id", "user_id").agg(F.sum("n_posts").alias("n_posts"))
+    return by_author.groupBy("window_start", "channel_id").agg(
         F.sum("n_posts").cast("long").alias("n_posts"), F.count("user_id").alias("n_authors")
     )
 
@@ -94,7 +90,8 @@ def live_occupancy_stream(spark: SparkSession, path: str, out_dir: str | None =
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         earlier = read_batches(spark, accepted_root, pair_schema, before=batch_id).select("user_id", "course_id")
-        decided = load_ops.enrol_outcomes(batch, t.enrolments.unionByName(earlier), t.users, t.courses)
+        held = t.enrolments.unionByName(earlier).join(batch.select("user_id").distinct(), "user_id", "left_semi")
+        decided = load_ops.enrol_outcomes(batch, held, t.users, t.courses)
         write_batch(decided.filter(F.col("accepted")).select("request_id", "user_id", "course_id"), accepted_root, batch_id)
 
     run_available(read_stream(spark, path, "enrol_requests").writeStream.foreachBatch(apply), cp)
@@ -123,156 +120,62 @@ STORED_POST = T.StructType(
 )
 
 
-def chat_post_ingest_stream(
-    spark: SparkSession, path: str, out_dir: str | None = None, lateness: str = DEFAULT_LATENESS
-) -> DataFrame:
+def chat_post_ingest_stream(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Validate streamed chat posts, store the valid ones whose key is free,
-    write rejected posts with a reason, and return the live feed rows."""
+    write rejected posts with a reason, and return the live feed rows.
+
+    A batch looks keys up among the messages of its own dates only."""
     t = Tables(spark, path)
     out, cp = _dirs(spark, "chat_post_ingest_stream", out_dir)
     stored_root, rejected_root = os.path.join(out, "messages"), os.path.join(out, "rejected")
-    posts = _deduped(read_stream(spark, path, "chat_events").filter(F.col("kind") == "post"), lateness).drop("et")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, stored_root, STORED_POST, before=batch_id).drop("batch_id")
-        checked = chat_ops.post_outcomes(batch, t.users, t.channels, t.messages.unionByName(earlier)).cache()
+    by_day = T.StructType(STORED_POST.fields + [T.StructField("day", T.DateType())])
+
+    def ingest(posts: DataFrame, batch_id: int) -> None:
+        span = posts.agg(F.min(to_second("ts")).alias("low"), F.max("ts").alias("high"), F.collect_set(F.to_date("ts")).alias("days")).first()
+        near = lambda ts: ts.between(F.lit(span.low), F.lit(span.high)) if span.low else F.lit(False)
+        earlier = read_batches(spark, stored_root, by_day, before=batch_id).filter(F.col("day").isin(span.days))
+        taken = t.messages.filter(near(F.col("ts"))).unionByName(earlier.drop("batch_id", "day"))
+        checked = chat_ops.post_outcomes(posts, t.users, t.channels, taken).persist()
         stored = checked.filter(F.col("outcome") == "stored").select(
-            "channel_id", "user_id", F.col("key_ts").alias("ts"), F.col("message").alias("content")
+            "channel_id", "user_id", F.col("key_ts").alias("ts"), F.col("message").alias("content"), F.to_date("ts").alias("day")
         )
-        write_batch(stored, stored_root, batch_id)
+        write_batch(stored, stored_root, batch_id, ("day",))
         write_batch(checked.filter(F.col("outcome") != "stored").drop("message"), rejected_root, batch_id)
         checked.unpersist()
 
-    run_available(posts.writeStream.foreachBatch(apply), cp)
-    stored = read_batches(spark, stored_root, STORED_POST).drop("batch_id")
+    posts = read_stream(spark, path, "chat_events").filter(F.col("kind") == "post")
+    run_available(events_once(posts, os.path.join(out, "events"), ["event_id"], ingest), cp)
+    stored = read_batches(spark, stored_root, by_day).drop("batch_id", "day")
     return stored.join(t.users.select("user_id", F.col("name").alias("user_name")), "user_id", "left").select(
         "channel_id", "user_id", "ts", "content", "user_name", chat_date("ts").alias("date")
     )
 
 
-EVENT = T.StructType(
-    [
-        T.StructField("event_id", T.LongType()), T.StructField("user_id", T.LongType()),
-        T.StructField("ts", T.TimestampNTZType()), T.StructField("action", T.StringType()),
-    ]
-)
-CLOCK = T.StructType([T.StructField("clock", T.TimestampNTZType())])
+EVENT = ["event_id", "user_id", "ts", "action"]
 
 
-def _finalizing_stream(spark, path, out, cp, lateness_seconds, step):
-    """Run the access log through ``step(pending, final_before, tag, prev_tag)``.
+def _stored_log(spark: SparkSession, path: str, out: str, cp: str) -> DataFrame:
+    """Append the access log's new events to a table by date, and return it.
 
-    ``pending`` holds the events whose order was not final after the earlier
-    batch plus this batch's events; ``final_before`` is the newest event time
-    seen minus the lateness bound: no row arriving later can sort before it.
-    ``step`` writes what became final under ``tag`` and returns the rest.
-    Once the stream is exhausted, the rest is finalised as one more step."""
-    pending_root, clock_root = os.path.join(out, "pending"), os.path.join(out, "clock")
-    lateness = f"{int(lateness_seconds)} seconds"
-    log = _deduped(read_stream(spark, path, "access_log"), lateness).select(
-        "event_id", "user_id", to_second("ts").alias("ts"), "action", F.col("ts").alias("raw_ts")
-    )
+    A batch costs what it holds: nothing stored earlier is rewritten.  An event
+    waits here until the job reads the table in time order, so a row may arrive
+    at any time."""
+    log, events = read_stream(spark, path, "access_log"), os.path.join(out, "events")
+    run_available(events_once(log, events, EVENT, lambda fresh, batch_id: None), cp)
+    return read_batches(spark, events, stored_events(log, EVENT)).select(*EVENT)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        prev_clock = read_version(spark, clock_root, CLOCK, batch_id - 1)
-        clock = prev_clock.unionByName(batch.select(F.col("raw_ts").alias("clock"))).agg(F.max("clock").alias("clock"))
-        clock_value = clock.first()[0]
-        write_batch(clock, clock_root, batch_id)
-        pending = read_version(spark, pending_root, EVENT, batch_id - 1).unionByName(batch.drop("raw_ts"))
-        if clock_value is None:
-            final_before = dt.datetime(1, 1, 1)
-        else:
-            final_before = clock_value - dt.timedelta(seconds=lateness_seconds)
-        write_batch(step(pending, final_before, batch_id, batch_id - 1), pending_root, batch_id)
-
-    run_available(log.writeStream.foreachBatch(apply), cp)
-    last = _last_batch(spark, pending_root)
-    step(read_version(spark, pending_root, EVENT, last), FAR_FUTURE, last + 1, last)
-
-
-def idle_sessions_stream(spark: SparkSession, path: str, out_dir: str | None = None, gap_seconds: int = 300,
-                         lateness_seconds: int = 4 * 86_400) -> DataFrame:
-    """Users' visits maintained from the streamed access log.
-
-    Each batch splits the not-yet-final requests into visits; a visit whose
-    end plus the gap lies before the lateness bound can no longer grow and is
-    written to the closed-visits table, numbered after the user's earlier
-    closed visits.  Requests of open visits wait for the next batch."""
+
+def idle_sessions_stream(spark: SparkSession, path: str, out_dir: str | None = None, gap_seconds: int = 300) -> DataFrame:
+    """Users' visits from the streamed access log, written to a table of visits.
+
+    Every run appends what has arrived and writes the visits anew."""
     out, cp = _dirs(spark, "idle_sessions_stream", out_dir)
-    closed_root, counts_root = os.path.join(out, "visits"), os.path.join(out, "counts")
-    visit = T.StructType([T.StructField(n, t) for n, t in [
-        ("user_id", T.LongType()), ("session_no", T.LongType()), ("start_ts", T.TimestampNTZType()),
-        ("end_ts", T.TimestampNTZType()), ("n_requests", T.LongType())]])
-    counts = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("n_closed", T.LongType())])
-
-    def close(pending: DataFrame, final_before, tag: int, prev_tag: int) -> DataFrame:
-        events = pending.filter(F.col("user_id").isNotNull()).dropDuplicates(["event_id"])
-        split = visit_ops.split_visits(events, gap_seconds)
-        per_visit = split.groupBy("user_id", "session_no").agg(F.max("ts").alias("_end"))
-        bound = F.lit(final_before).cast("timestamp_ntz")
-        done = per_visit.filter(F.timestamp_add("SECOND", F.lit(gap_seconds), F.col("_end")) < bound).select(
-            "user_id", "session_no"
-        )
-        prior = read_version(spark, counts_root, counts, prev_tag)
-        visits = (
-            split.join(done, ["user_id", "session_no"], "left_semi")
-            .groupBy("user_id", "session_no")
-            .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("n_requests"))
-            .join(prior, "user_id", "left")
-            .select("user_id", (F.col("session_no") + F.coalesce("n_closed", F.lit(0))).alias("session_no"),
-                    "start_ts", "end_ts", "n_requests")
-        ).cache()
-        write_batch(visits, closed_root, tag)
-        added = visits.groupBy("user_id").agg(F.count("*").alias("n_closed"))
-        new_counts = prior.unionByName(added).groupBy("user_id").agg(F.sum("n_closed").cast("long").alias("n_closed"))
-        write_batch(new_counts, counts_root, tag)
-        visits.unpersist()
-        return split.join(done, ["user_id", "session_no"], "left_anti").select(*EVENT.fieldNames())
-
-    _finalizing_stream(spark, path, out, cp, lateness_seconds, close)
-    return read_batches(spark, closed_root, visit).drop("batch_id")
-
-
-def _last_batch(spark, root) -> int:
-    last = read_batches(spark, root, T.StructType([])).agg(F.max("batch_id")).first()[0]
-    return -1 if last is None else int(last)
-
-
-def session_states_stream(spark: SparkSession, path: str, out_dir: str | None = None, gap_seconds: int = 300,
-                          lateness_seconds: int = 4 * 86_400) -> DataFrame:
-    """Login states labelled from the streamed access log.
-
-    Events wait until no late row can sort before them, then are labelled in
-    order.  Each user's state after its last labelled event (time and whether
-    logged in) is carried to the next batch as a synthetic login or logout at
-    that time, which the batch replay turns back into the same state."""
+    visits = visit_ops.idle_sessions(_stored_log(spark, path, out, cp), gap_seconds)
+    return sinks.write_and_read(spark, visits, sinks.new_output_dir(spark, "visits", out))
+
+
+def session_states_stream(spark: SparkSession, path: str, out_dir: str | None = None, gap_seconds: int = 300) -> DataFrame:
+    """Login states of the streamed access log, with late rows in time order."""
     out, cp = _dirs(spark, "session_states_stream", out_dir)
-    labels_root, carry_root = os.path.join(out, "states"), os.path.join(out, "carry")
-    carry_schema = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("ts", T.TimestampNTZType()),
-                                 T.StructField("logged_in", T.BooleanType())])
-    labelled = T.StructType(EVENT.fields + [T.StructField("state", T.StringType())])
-
-    def label(pending: DataFrame, final_before, tag: int, prev_tag: int) -> DataFrame:
-        cut = F.date_trunc("second", F.lit(final_before).cast("timestamp_ntz")).cast("timestamp_ntz")
-        events = pending.dropDuplicates(["event_id"])
-        final = events.filter(F.col("ts") < cut)
-        carry = read_version(spark, carry_root, carry_schema, prev_tag)
-        # One synthetic event per user restores its state: negative ids never clash with real ones.
-        synthetic = carry.select(
-            (-F.col("user_id") - F.lit(1)).alias("event_id"), "user_id", "ts",
-            F.when(F.col("logged_in"), "login").otherwise("logout").alias("action"),
-        )
-        replay = final.unionByName(synthetic).withColumn("seconds", F.lit(0.0))
-        states = visit_ops.session_states(replay, gap_seconds).filter(F.col("event_id") >= 0).cache()
-        write_batch(states, labels_root, tag)
-        in_states = F.col("state").isin("active", "opened")
-        last = states.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-            F.max_by(F.struct(F.col("ts"), in_states.alias("logged_in")), F.struct("ts", "event_id")).alias("_l")
-        ).select("user_id", F.col("_l.ts").alias("ts"), F.col("_l.logged_in").alias("logged_in"))
-        new_carry = carry.join(last.select("user_id"), "user_id", "left_anti").unionByName(last)
-        write_batch(new_carry, carry_root, tag)
-        states.unpersist()
-        return events.join(final.select("event_id"), "event_id", "left_anti")
-
-    _finalizing_stream(spark, path, out, cp, lateness_seconds, label)
-    return read_batches(spark, labels_root, labelled).drop("batch_id")
+    states = visit_ops.session_states(_stored_log(spark, path, out, cp), gap_seconds)
+    return sinks.write_and_read(spark, states, sinks.new_output_dir(spark, "states", out))

@@ -60,6 +60,23 @@ def test_communities_on_a_chain(spark):
     assert got == {1: (1, 4), 2: (1, 4), 3: (1, 4), 4: (1, 4), 7: (7, 1)}
 
 
+def test_communities_on_a_long_chain(spark):
+    # Made-up messages: user i and user i + 1 meet in channel 100 + i.
+    ts = dt.datetime(2026, 1, 5)
+    rows = [(100 + i, user, ts, "x") for i in range(300) for user in (i, i + 1)]
+    msgs = spark.createDataFrame(rows, "channel_id long, user_id long, ts timestamp_ntz, content string")
+    assert {(r.community, r.size) for r in similarity.user_channel_communities(msgs).collect()} == {(0, 301)}
+
+
+def test_every_student_gets_recommendations(spark):
+    from coursegrid.sources.tables import Tables
+
+    t = Tables(spark, table_dir("sf0.001"))
+    recs = insights.course_recommendations(spark, table_dir("sf0.001"), k=5)
+    students = t.users.filter("is_student").select("user_id").distinct()
+    assert students.join(recs, "user_id", "left_anti").count() == 0
+
+
 def test_recommendations_beat_random_guessing(spark):
     """Held-out check: hide one enrolment per student and count how often it
     comes back in the top 10, against the rate of picking 10 courses at random."""
@@ -88,6 +105,6 @@ def test_forecast_beats_repeating_last_week(spark):
 
     tables = Tables(spark, path)
     model_mae, naive_mae = learn.forecast_error(
-        tables.enrol_requests, tables.courses, tables.enrolments, dt.date(2026, 6, 22)
+        tables.enrol_requests, tables.courses, tables.enrolments, tables.users, dt.date(2026, 6, 22)
     )
     assert model_mae <= naive_mae
