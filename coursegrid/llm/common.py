@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from coursegrid.sources.sinks import new_output_dir, write_and_read
@@ -16,6 +18,11 @@ from coursegrid.sources.sinks import new_output_dir, write_and_read
 #: never merges across it, and the space belongs to the word behind it.
 WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 
+#: Latin letters with marks behind them.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+#: The characters by which byte-level BPE writes the bytes 127 to 160 and 173.
+BYTE_LETTERS = {**{byte: 289 + byte - 127 for byte in range(127, 161)}, 173: 323}
+
 
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write a step to a new folder in the shared checkpoint folder and reread it.
@@ -29,7 +36,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 def small_batches(batches: Iterable[pa.RecordBatch], text: str = "text", chars: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each holds about `chars` bytes of text, or one row."""
     for batch in batches:
-        sizes = pa.compute.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False)
+        sizes = pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False)
         bins = np.cumsum(sizes, dtype=np.int64) // chars
         cuts = [0, *(np.flatnonzero(np.diff(bins)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
@@ -47,13 +54,28 @@ class WordCachingEncoder:
     def __init__(self, tokenizer_file: str, max_words: int = 400_000):
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True
+        self._model = self._tokenizer.model
         self._max_words = max_words
         self._ids: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.asarray(e.ids, dtype="<u4").tobytes() for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [np.asarray(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Add the ids of words that follow a space.  Letters, and marks behind
+        them, are units to the tokenizer and go straight to its model."""
+        others = []
+        for word in words:
+            if match := PLAIN_WORD.fullmatch(word):
+                letters = match[1].encode().decode("latin-1").translate(BYTE_LETTERS)
+                tokens = self._model.tokenize(f"\u0120{letters}") + (self._model.tokenize(match[2]) if match[2] else [])
+                self._ids[word] = np.array([token.id for token in tokens], "<u4").tobytes()
+            else:
+                others.append(word)
+        self._ids.update(zip(others, self._encode([f" {word}" for word in others])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
@@ -64,7 +86,7 @@ class WordCachingEncoder:
             tails.append(tail)
         known = self._ids
         new = list(set().union(*tails) - known.keys())
-        known.update(zip(new, self._encode([f" {word}" for word in new])))
+        self._learn(new)
         encoded = [head + b"".join(map(known.__getitem__, tail)) for head, tail in zip(self._encode(heads), tails)]
         if len(known) > self._max_words:
             known.clear()

@@ -34,47 +34,44 @@ class LanguageModel:
     `counts` has rows (lang, length, gram, n).  A gram unseen in one language
     counts as rare as half an occurrence in the language with the most text."""
 
-    def __init__(self, counts: Iterable[tuple[str, int, str, int]], max_cached: int = 400_000):
+    def __init__(self, counts: Iterable[tuple[str, int, str, int]]):
         table: dict[int, dict[str, dict[str, int]]] = defaultdict(lambda: defaultdict(dict))
         for lang, length, gram, n in counts:
             table[length][gram][lang] = n
         self.languages = sorted({lang for grams in table.values() for by_lang in grams.values() for lang in by_lang})
-        self._known: dict[int, dict[str, np.ndarray]] = {}
+        self._row: dict[int, dict[str, int]] = {}
+        rows = []
         for length, grams in table.items():
             totals = Counter()
             for by_lang in grams.values():
                 totals.update(by_lang)
             unseen = 0.5 / max(totals.values())
-            self._known[length] = {
-                g: np.log([max(by_lang[lang] / totals[lang], unseen) if lang in by_lang else unseen for lang in self.languages]) for g, by_lang in grams.items()
-            }
-        self._scores: dict[str, np.ndarray] = {}
-        self._max_cached = max_cached
-
-    def _score(self, word: str) -> np.ndarray:
-        known = self._known.get(0, {}).get(word)
+            self._row[length] = {gram: len(rows) + i for i, gram in enumerate(grams)}
+            rows += [[max(by_lang.get(lang, 0) / (totals[lang] or 1), unseen) for lang in self.languages] for by_lang in grams.values()]
+        self._scores = np.log(np.array(rows).reshape(len(rows), len(self.languages)))
+
+    def _rows_of(self, word: str) -> list[int]:
+        """The rows whose mean is the word's score."""
+        row = self._row.get(0, {}).get(word)
+        if row is not None:
+            return [row]
         for length in GRAM_LENGTHS:
-            if known is not None:
-                return known
-            grams = [g for g in map(self._known.get(length, {}).get, _grams(word, length)) if g is not None]
-            known = np.mean(grams, axis=0) if grams else None
-        return np.zeros(len(self.languages)) if known is None else known
+            known = self._row.get(length, {})
+            if found := [known[gram] for gram in _grams(word, length) if gram in known]:
+                return found
+        return []
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability, or `und` and 0."""
         words = WORD.findall((text or "").lower())
         if not self.languages or not any(c.isalpha() for word in words for c in word):
             return UNKNOWN, 0.0
-        total = np.zeros(len(self.languages))
+        rows, weights = [], []
         for word, times in Counter(words).items():
-            score = self._scores.get(word)
-            if score is None:
-                score = self._score(word)
-                if len(word) <= 32:
-                    self._scores[word] = score
-            total += times * score
-        if len(self._scores) > self._max_cached:
-            self._scores.clear()
+            found = self._rows_of(word)
+            rows += found
+            weights += [times / len(found)] * len(found) if found else []
+        total = np.array(weights, float) @ self._scores[np.array(rows, np.int64)]
         best = int(np.argmax(total))
         return self.languages[best], float(1 / np.exp(np.maximum(total - total[best], -700)).sum())
 
@@ -92,7 +89,7 @@ def _count_grams(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([(*key, n) for key, n in counts.items()], columns=["lang", "length", "gram", "n"])
 
 
-def train(labelled: DataFrame, sample_rows: int = 4000, max_words: int = 20_000, max_grams: int = 5_000) -> LanguageModel:
+def train(labelled: DataFrame, sample_rows: int = 1000, max_words: int = 20_000, max_grams: int = 5_000) -> LanguageModel:
     """Fit a model on rows (doc_id, text, lang).
 
     Per language it reads whole texts of about `sample_rows` rows, drawn by a

@@ -45,7 +45,7 @@ SKETCH_PARTS = 64
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         value = xxhash.xxh3_64_intdigest(word)
-        if len(self) < 400_000 and len(word) <= 32:
+        if len(self) < 200_000 and len(word) <= 32:
             self[word] = value
         return value
 
@@ -75,6 +75,10 @@ def _cells(ngrams: np.ndarray) -> np.ndarray:
     return (ngrams >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
 
 
+def _head(key: bytes) -> int:
+    return int.from_bytes(key[:8], "little", signed=True)
+
+
 def needed_overlap(a: int, b: int, threshold: Fraction) -> int:
     """Smallest overlap with which sets of sizes a and b reach the threshold."""
     return ceil(threshold * (a + b) / (1 + threshold))
@@ -123,30 +127,29 @@ def search_block(query: np.ndarray, members: Sequence[np.ndarray], threshold: Fr
 
 
 def _profiles(documents: DataFrame, size: int) -> DataFrame:
-    """One row per document (doc_id, n, key) with the digest of its set, and one
-    per task and part of the sketch (part, counts)."""
+    """One row per document (doc_id, n, key, head) with the digest of its set, and
+    one per task and part of the sketch (part, counts)."""
 
     def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+        names = ["doc_id", "n", "key", "head", "part", "counts"]
         sketch = np.zeros(1 << SKETCH_BITS, np.uint32)
         for batch in small_batches(batches):
             sets = [ngram_set(text, size) for text in batch.column("text").to_pylist()]
             if sets:
                 np.add.at(sketch, _cells(np.concatenate(sets)), 1)
             keys = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
-            nothing = pa.nulls(len(sets))
+            heads = pa.array([key and _head(key) for key in keys], pa.int64())
+            sizes = pa.array([len(s) for s in sets], pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.binary()), nothing.cast(pa.int32()), nothing.cast(pa.binary())],
-                names=["doc_id", "n", "key", "part", "counts"],
+                [batch.column("doc_id"), sizes, pa.array(keys, pa.binary()), heads, pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())],
+                names=names,
             )
         parts = [(i, part) for i, part in enumerate(np.split(sketch, SKETCH_PARTS)) if part.any()]
-        nothing = pa.nulls(len(parts))
         packed = [pa.compress(part.tobytes(), codec="zstd", asbytes=True) for _, part in parts]
-        yield pa.RecordBatch.from_arrays(
-            [nothing.cast(pa.int64()), nothing.cast(pa.int64()), nothing.cast(pa.binary()), pa.array([i for i, _ in parts], pa.int32()), pa.array(packed, pa.binary())],
-            names=["doc_id", "n", "key", "part", "counts"],
-        )
+        blank = [pa.nulls(len(parts), kind) for kind in (pa.int64(), pa.int64(), pa.binary(), pa.int64())]
+        yield pa.RecordBatch.from_arrays([*blank, pa.array([i for i, _ in parts], pa.int32()), pa.array(packed, pa.binary())], names=names)
 
-    return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(profile, "doc_id long, n long, key binary, part int, counts binary")
+    return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(profile, "doc_id long, n long, key binary, head long, part int, counts binary")
 
 
 def _sketch(profiles: DataFrame) -> np.ndarray:
@@ -171,13 +174,15 @@ def _sketch(profiles: DataFrame) -> np.ndarray:
 
 
 def _postings(documents: DataFrame, size: int, threshold: Fraction, sketch: np.ndarray) -> DataFrame:
-    """(ngram, key, n, place) for the short lists of each distinct set."""
+    """(ngram, head, n, place) for the short lists of each distinct set.
+
+    `head` is the first half of the set's digest; it keeps the rows narrow."""
     shared = documents.sparkSession.sparkContext.broadcast(sketch)
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         posted: set[bytes] = set()
         for batch in small_batches(batches):
-            ngrams, keys, sizes, places = [], [], [], []
+            ngrams, heads, sizes, places = [], [], [], []
             for text in batch.column("text").to_pylist():
                 members = ngram_set(text, size)
                 key = xxhash.xxh3_128_digest(members.tobytes())
@@ -187,14 +192,14 @@ def _postings(documents: DataFrame, size: int, threshold: Fraction, sketch: np.n
                 short = len(members) - ceil(threshold * len(members)) + 1
                 order = np.lexsort((members, shared.value[_cells(members)]))[:short]
                 ngrams.append(members[order])
-                keys += [key] * short
+                heads.append(np.full(short, _head(key), np.int64))
                 sizes.append(np.full(short, len(members), np.int32))
                 places.append(np.arange(short, dtype=np.int32))
-            if keys:
-                columns = [pa.array(np.concatenate(ngrams).view(np.int64)), pa.array(keys, pa.binary()), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(places))]
-                yield pa.RecordBatch.from_arrays(columns, names=["ngram", "key", "n", "place"])
+            if heads:
+                columns = [np.concatenate(ngrams).view(np.int64), *map(np.concatenate, (heads, sizes, places))]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["ngram", "head", "n", "place"])
 
-    return documents.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(post, "ngram long, key binary, n int, place int")
+    return documents.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(post, "ngram long, head long, n int, place int")
 
 
 def _can_link(a: str, b: str, threshold: Fraction) -> Column:
@@ -232,14 +237,15 @@ def near_duplicates(documents: DataFrame, size: int = 5, threshold: Fraction = F
     that share a doc_id are one document, linked by any of its texts.  Rows with
     a NULL doc_id link with nothing.  Other columns are ignored."""
     profiles = stored(_profiles(documents, size), "ngram-profiles")
-    sets = profiles.filter("part IS NULL").select("doc_id", "n", "key")
-    classes = sets.filter("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("id")).filter("id IS NOT NULL")
+    sets = profiles.filter("part IS NULL").select("doc_id", "n", "key", "head")
+    classes = sets.filter("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("id"), F.first("head").alias("head")).filter("id IS NOT NULL")
 
     postings = stored(_postings(documents, size, threshold, _sketch(profiles)), "ngram-postings")
-    head = F.conv(F.substring(F.hex("key"), 1, 15), 16, 10).cast("long")
-    spread = postings.select("ngram", head.alias("head")).groupBy("ngram").agg(F.min("head").alias("low"), F.max("head").alias("high"))
+    spread = postings.groupBy("ngram").agg(F.min("head").alias("low"), F.max("head").alias("high"))
     several = postings.join(spread.filter("low != high").select("ngram"), "ngram")
-    entries = stored(several.join(classes, "key").select("ngram", "id", "n", "place").dropDuplicates(), "ngram-entries")
+    listed = stored(several.join(classes, "head").select("ngram", "id", "n", "place").dropDuplicates(), "ngram-lists")
+    partner = (F.col("x.ngram") == F.col("y.ngram")) & (F.col("x.id") != F.col("y.id")) & _can_link("x", "y", threshold)
+    entries = stored(listed.alias("x").join(listed.alias("y"), partner, "left_semi"), "ngram-entries")
 
     ids = entries.select("id").dropDuplicates()
     texts = documents.select(F.col("doc_id").alias("id"), "text").filter("text IS NOT NULL").join(ids, "id", "left_semi")
@@ -259,7 +265,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, threshold: Fraction = F
     more = stored(_links(rest, texts, size, threshold), "ngram-links")
 
     components = connected_components(links.unionByName(more)).select(F.col("node").alias("id"), "component")
-    return sets.join(classes, "key", "left").join(components, "id", "left").select(
+    return sets.drop("head").join(classes, "key", "left").join(components, "id", "left").select(
         "doc_id", F.col("n").alias("n_ngrams"), F.coalesce("component", "id", "doc_id").alias("component_id")
     )
 

@@ -31,7 +31,7 @@ def plain():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(st.sampled_from(list("ab1é'ſs.\n\t\r \u00a0\u2003\u0085\x1c\x1f😀中<|>")), max_size=40))
+@given(st.text(st.sampled_from(list("abÀíß×1é'ſs.\n\t\r \u00a0\u2003\u0085\x1c\x1f😀中<|>")), max_size=40))
 def test_cached_words_give_the_ids_of_the_whole_text(text):
     ids = np.frombuffer(encoder(BPE).encode([text])[0], "<u4").tolist()
     assert ids == bpe().encode(text, add_special_tokens=False).ids
