@@ -75,7 +75,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     offsets = files.groupBy("file_no").agg(F.sum("n_tokens").alias("total")).select(
         "file_no", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset")
     )
-    return files.join(offsets, "file_no").select("doc_id", (F.col("offset") + F.col("file_start")).alias("start"), "n_tokens", "ids")
+    return files.join(F.broadcast(offsets), "file_no").select("doc_id", (F.col("offset") + F.col("file_start")).alias("start"), "n_tokens", "ids")
 
 
 def _checksums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
