@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -18,10 +19,15 @@ from coursegrid.sources.sinks import new_output_dir, write_and_read
 #: never merges across it, and the space belongs to the word behind it.
 WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 
-#: Latin letters with marks behind them.
-PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
-#: The characters by which byte-level BPE writes the bytes 127 to 160 and 173.
-BYTE_LETTERS = {**{byte: 289 + byte - 127 for byte in range(127, 161)}, 173: 323}
+#: Two white-space characters in a row.  Without them, every space is a word gap.
+WIDE_GAP = re.compile(r"\s\s")
+#: Letters, digits or marks in a row are units to the tokenizer, and so is a line
+#: break between them.  Apostrophes, which may bind letters, are left out.
+LETTERS, MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-&(-/:-@\[-`{-~"
+UNIT = re.compile(rf"[{LETTERS}]+|[0-9]+|[{MARKS}]+|\n")
+PLAIN_WORD = re.compile(rf"[{LETTERS}0-9{MARKS}]+(?:\n[{LETTERS}0-9{MARKS}]+)*")
+#: The characters by which byte-level BPE writes a line break and the bytes 127 to 160 and 173.
+BYTE_LETTERS = {10: 266, **{byte: 289 + byte - 127 for byte in range(127, 161)}, 173: 323}
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -60,19 +66,23 @@ class WordCachingEncoder:
         self._model = self._tokenizer.model
         self._max_words = max_words
         self._ids: dict[str, bytes] = {}
+        self._units = lru_cache(maxsize=max_words // 4)(self._unit_ids)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.asarray(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
 
+    def _unit_ids(self, unit: str) -> bytes:
+        letters = unit if unit.isascii() and unit != "\n" else unit.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array("I", [token.id for token in self._model.tokenize(letters.replace(" ", "\u0120"))]).tobytes()
+
     def _learn(self, words: list[str]) -> None:
-        """Add the ids of words that follow a space.  Letters, and marks behind
-        them, are units to the tokenizer and go straight to its model."""
+        """Add the ids of words that follow a space.  The units of plain words go
+        straight to the tokenizer's model."""
         others = []
         for word in words:
-            if match := PLAIN_WORD.fullmatch(word):
-                letters = match[1].encode().decode("latin-1").translate(BYTE_LETTERS)
-                tokens = self._model.tokenize(f"\u0120{letters}") + (self._model.tokenize(match[2]) if match[2] else [])
-                self._ids[word] = np.array([token.id for token in tokens], "<u4").tobytes()
+            if PLAIN_WORD.fullmatch(word):
+                first, *rest = UNIT.findall(word)
+                self._ids[word] = b"".join(map(self._units, [f" {first}", *rest]))
             else:
                 others.append(word)
         self._ids.update(zip(others, self._encode([f" {word}" for word in others])))
@@ -81,7 +91,7 @@ class WordCachingEncoder:
         """Little-endian unsigned 32-bit ids of each text."""
         heads, tails = [], []
         for text in texts:
-            head, *tail = WORD_GAP.split(text)
+            head, *tail = WORD_GAP.split(text) if WIDE_GAP.search(text) else text.split(" ")
             heads.append(head)
             tails.append(tail)
         known = self._ids
