@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +21,13 @@ WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 
 #: Two white-space characters in a row.  Without them, every space is a word gap.
 WIDE_GAP = re.compile(r"\s\s")
-#: Letters, digits or marks in a row are units to the tokenizer, and so is a line
-#: break between them.  Apostrophes, which may bind letters, are left out.
+#: The tokenizer splits a word of these characters where letters, digits, marks and
+#: line breaks meet, and none of its tokens reaches over such a place.  So these words
+#: have the same ids if they are not split.  Apostrophes may bind letters and are left out.
 LETTERS, MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-&(-/:-@\[-`{-~"
-UNIT = re.compile(rf"[{LETTERS}]+|[0-9]+|[{MARKS}]+|\n")
 PLAIN_WORD = re.compile(rf"[{LETTERS}0-9{MARKS}]+(?:\n[{LETTERS}0-9{MARKS}]+)*")
-#: The characters by which byte-level BPE writes a line break and the bytes 127 to 160 and 173.
-BYTE_LETTERS = {10: 266, **{byte: 289 + byte - 127 for byte in range(127, 161)}, 173: 323}
+#: How byte-level BPE writes a space.
+SPACE = "\u0120"
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -59,32 +59,32 @@ class WordCachingEncoder:
 
     def __init__(self, tokenizer_file: str, max_words: int = 400_000):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True
-        self._model = self._tokenizer.model
+        self._unsplit = Tokenizer(self._tokenizer.model)
+        self._unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        vocabulary = self._tokenizer.get_vocab()
+        self._after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._after_space[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
         self._max_words = max_words
         self._ids: dict[str, bytes] = {}
-        self._units = lru_cache(maxsize=max_words // 4)(self._unit_ids)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.asarray(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def _unit_ids(self, unit: str) -> bytes:
-        letters = unit if unit.isascii() and unit != "\n" else unit.encode().decode("latin-1").translate(BYTE_LETTERS)
-        return array("I", [token.id for token in self._model.tokenize(letters.replace(" ", "\u0120"))]).tobytes()
+        return [np.asarray(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
-        """Add the ids of words that follow a space.  The units of plain words go
-        straight to the tokenizer's model."""
-        others = []
-        for word in words:
-            if PLAIN_WORD.fullmatch(word):
-                first, *rest = UNIT.findall(word)
-                self._ids[word] = b"".join(map(self._units, [f" {first}", *rest]))
-            else:
-                others.append(word)
+        """Add the ids of words that follow a space.  Plain words are encoded many
+        at a time; a token that begins with a space begins the next word."""
+        plain = [word for word in words if PLAIN_WORD.fullmatch(word)]
+        lines = [" " + " ".join(plain[i : i + 100]) for i in range(0, len(plain), 100)]
+        if lines:
+            ids = np.concatenate([np.asarray(e.ids, "<u4") for e in self._unsplit.encode_batch_fast(lines, add_special_tokens=False)])
+            cuts, joined = [*(4 * np.flatnonzero(self._after_space[ids])).tolist(), 4 * len(ids)], ids.tobytes()
+            self._ids.update((word, joined[a:b]) for word, (a, b) in zip(plain, pairwise(cuts), strict=True))
+        others = list(set(words).difference(plain)) if len(plain) < len(words) else []
         self._ids.update(zip(others, self._encode([f" {word}" for word in others])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -95,7 +95,7 @@ class WordCachingEncoder:
             heads.append(head)
             tails.append(tail)
         known = self._ids
-        new = list(set().union(*tails) - known.keys())
+        new = list(set().union(*tails).difference(known))
         self._learn(new)
         encoded = [head + b"".join(map(known.__getitem__, tail)) for head, tail in zip(self._encode(heads), tails)]
         if len(known) > self._max_words:
