@@ -124,4 +124,6 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
             yield pd.DataFrame([shared.value.predict(text) for text in batch], columns=["lang", "score"])
 
     predict.__annotations__ = {"texts": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
-    return documents.withColumn("predicted", F.pandas_udf(predict, "lang string, score double")("text"))
+    # Spark copies a deterministic function into a filter on its result, and so would predict twice.
+    predicted = F.pandas_udf(predict, "lang string, score double").asNondeterministic()
+    return documents.withColumn("predicted", predicted("text"))
