@@ -108,6 +108,6 @@ class WordCachingEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(tokenizer_file: str) -> WordCachingEncoder:
+def encoder(tokenizer_file: str, max_words: int = 400_000) -> WordCachingEncoder:
     """One encoder per Python worker, so that its words serve all its tasks."""
-    return WordCachingEncoder(tokenizer_file)
+    return WordCachingEncoder(tokenizer_file, max_words)

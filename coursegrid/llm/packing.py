@@ -82,14 +82,17 @@ def pack(tokens: np.ndarray, loss_tokens: np.ndarray, limits: SequenceLimits) ->
 PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, limits: SequenceLimits = SequenceLimits(), group_rows: int = 1500) -> DataFrame:
+def pack_documents(
+    documents: DataFrame, tokenizer_file: str, end_id: int, limits: SequenceLimits = SequenceLimits(), group_rows: int = 1500, max_words: int = 400_000
+) -> DataFrame:
     """Encode documents (doc_id, text), end each with `end_id`, and pack them.
 
     Returns one row per piece: where it starts in its document, its length and
     checksum, and its place in a sequence.  Every token of a document bears
     loss.  A NULL text counts as empty and yields the end id alone; repeated
     rows and NULL ids are packed like any other row; other columns are ignored.
-    `sequence_id` is unique but has gaps."""
+    `sequence_id` is unique but has gaps.  A worker remembers the ids of up to
+    `max_words` words, which changes speed and memory only."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end, next_sequence = np.uint32(end_id).tobytes(), TaskContext.get().partitionId() << 40
@@ -114,7 +117,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, limit
             return pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
 
         for batch in small_batches(batches):
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder(tokenizer_file).encode(batch.column("text").to_pylist())):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder(tokenizer_file, max_words).encode(batch.column("text").to_pylist())):
                 group.append((doc_id, ids + end))
                 held += len(ids)
                 if len(group) >= group_rows or held >= 32 << 20:
