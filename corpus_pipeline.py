@@ -36,8 +36,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents' tokens into training sequences."""
-    return packing.pack_documents(docs, byte_bpe_file(), PACK_END_ID)
+    """Pack the documents' tokens into training sequences.
+
+    Workers still hold memory of the stages before, so they remember fewer words."""
+    return packing.pack_documents(docs, byte_bpe_file(), PACK_END_ID, max_words=100_000)
 
 
 STAGES = [
