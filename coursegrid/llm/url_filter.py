@@ -36,15 +36,42 @@ def host_rule(rule: str, verdict: str) -> UrlRule:
     return UrlRule(rule, verdict, r"(?:[^/]*\.)?" + re.escape(rule), frozenset(t.lower() for t in TOKEN.findall(whole)))
 
 
-def word_rule(words: str, verdict: str) -> UrlRule:
-    """Hyphenated words standing as a whole anywhere in the host or path."""
-    return UrlRule(words, verdict, rf"(?s:.*)(?<![A-Za-z0-9])(?i:{re.escape(words)})(?![A-Za-z0-9])", frozenset(TOKEN.findall(words.lower())))
-
-
-#: Shops and games that flood crawls with pages of no training value.
-SPAM_RULES = tuple(
-    word_rule(words, "block")
-    for words in ("cheap-pills", "online-casino", "free-casino", "payday-loans", "replica-watches", "essay-writing", "adult-webcam", "crack-download")
+def word_rule(words: str, verdict: str, host_only: bool = False) -> UrlRule:
+    """A word, or hyphenated words, standing as a whole anywhere in the host or
+    path, or in the host alone."""
+    before = "[^/]*" if host_only else "(?s:.*)"
+    pattern = rf"{before}(?<![A-Za-z0-9])(?i:{re.escape(words)})(?![A-Za-z0-9])"
+    return UrlRule(words, verdict, pattern, frozenset(TOKEN.findall(words.lower())))
+
+
+#: Words that hardly stand in the address of a page worth training on.
+JUNK_WORDS = """
+onlinecasino onlinecasinos slotmachines sportsbook sportsbooks freebets freespins togel videopoker
+viagra cialis levitra kamagra xanax tramadol phentermine
+porn porno pornos xxx hentai camgirl camgirls sexcam sexcams livesex nsfw onlyfans
+payday paydayloan paydayloans warez keygen keygens adserver adservers popunder popunders clickbait
+""".split()
+
+#: Words that name the trade of a whole site, but in a path may be the subject
+#: of an ordinary page, such as /wiki/Spam.
+JUNK_HOST_WORDS = """
+casino casinos roulette blackjack baccarat jackpot jackpots poker slots bingo lotto
+bet bets betting bookmaker bookmakers wager wagers gamble gambler gambling
+pill pills meds drugstore dietpills slimming
+ad ads advert adverts adclick adtrack adtracker adnetwork popup popups clicks
+adult adults sex sexy erotic erotica nude nudes webcams escort escorts fetish hookups
+spam spammer spammy linkfarm contentfarm backlinks
+replica replicas counterfeit cashadvance torrents
+""".split()
+
+#: Subjects that only two words together give away in a path.
+JUNK_PHRASES = "online-casino free-casino cheap-pills replica-watches essay-writing adult-webcam crack-download".split()
+
+#: Gambling, pills, adverts, adult and spam pages, which flood crawls and have no
+#: training value.
+SPAM_RULES = (
+    *(word_rule(words, "block") for words in (*JUNK_WORDS, *JUNK_PHRASES)),
+    *(word_rule(word, "block", host_only=True) for word in JUNK_HOST_WORDS),
 )
 
 

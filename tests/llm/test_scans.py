@@ -57,6 +57,36 @@ def test_url_rules(spark):
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_junk_sites_are_blocked_and_plain_ones_allowed(spark):
+    # Hosts made up for the test.
+    junk = [
+        "http://royal-roulette.example.com/",
+        "https://www.texas-poker-club.example.com/de/1",
+        "http://m.bingo24.bingo-hall.example.org/x",
+        "http://win.big-jackpot.example.net",
+        "https://diet-pills-now.example.com/a",
+        "http://order-cialis.example.com/a",
+        "http://ads7.ads.example.com/banner.gif",
+        "http://free-porn.example.com/",
+        "http://ADULT-dating.example.com/",
+        "http://spam-blog.example.com/p/3",
+        "http://news.example.com/buy-viagra/now",
+        "http://school.example.com/essay-writing/cheap",
+    ]
+    plain = [
+        "http://www.example.com/wiki/Spam",
+        "http://www.example.com/adult/education?casino",
+        "http://alphabet.example.com/casinos/history",
+        "http://essex.example.com/ads",
+        "http://pillsbury.example.com/bread",
+        "http://loads.example.com/time-slots",
+        "http://betty.example.com/poker",
+    ]
+    pages = spark.createDataFrame(list(enumerate(junk + plain)), "page_id long, url string")
+    found = url_filter.judge_urls(pages, []).orderBy("page_id").collect()
+    assert [r.verdict for r in found] == ["block"] * len(junk) + ["allow"] * len(plain)
+
+
 def test_languages_of_held_out_documents(spark, root, odd_documents, no_documents):
     documents = spark.read.parquet(f"{root}/sf0.01/documents.parquet")
     apart = language_id.held_out(F.col("doc_id"))
