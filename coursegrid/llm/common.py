@@ -53,9 +53,11 @@ def small_batches(batches: Iterable[pa.RecordBatch], text: str = "text", chars:
 class WordCachingEncoder:
     """Encodes texts to the ids of a byte-level BPE tokenizer file.
 
-    The ids equal those of encoding the whole text.  Texts are cut at word gaps
-    and the ids of short words are remembered, which makes long corpora several
-    times faster.  At most `max_words` words are kept."""
+    The ids equal those of encoding the whole text.  Tokens added to the
+    vocabulary, such as <|endoftext|>, have one id wherever a text holds them.
+    Between them, texts are cut at word gaps and the ids of short words are
+    remembered, which makes long corpora several times faster.  At most
+    `max_words` words are kept."""
 
     def __init__(self, tokenizer_file: str, max_words: int = 400_000):
         from tokenizers import Tokenizer
@@ -63,7 +65,12 @@ class WordCachingEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
+        added = self._tokenizer.get_added_tokens_decoder()
+        self._added = {t.content: np.uint32(i).tobytes() for i, t in added.items()}
+        longest_first = sorted(self._added, key=len, reverse=True)
+        self._added_token = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")")
+        #: Whether what stands around an added token decides if it counts, or belongs to it.
+        self._look_around = any(t.lstrip or t.rstrip or t.single_word for t in added.values())
         self._unsplit = Tokenizer(self._tokenizer.model)
         self._unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         vocabulary = self._tokenizer.get_vocab()
@@ -89,6 +96,16 @@ class WordCachingEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
+        if not any(token in text for token in self._added for text in texts):
+            return self._encode_between(texts)
+        if self._look_around:
+            return self._encode(texts)
+        parts = [self._added_token.split(text) for text in texts]  # every second part is an added token
+        between = iter(self._encode_between([part for split in parts for part in split[::2]]))
+        return [b"".join(self._added[part] if i % 2 else next(between) for i, part in enumerate(split)) for split in parts]
+
+    def _encode_between(self, texts: list[str]) -> list[bytes]:
+        """The ids of texts without added tokens."""
         heads, tails = [], []
         for text in texts:
             head, *tail = WORD_GAP.split(text) if WIDE_GAP.search(text) else text.split(" ")

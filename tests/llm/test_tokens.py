@@ -20,9 +20,7 @@ BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 @cache
 def bpe():
-    tokenizer = Tokenizer.from_file(BPE)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(BPE)
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +35,23 @@ def test_cached_words_give_the_ids_of_the_whole_text(text):
     assert ids == bpe().encode(text, add_special_tokens=False).ids
 
 
+def test_added_tokens_have_one_id():
+    # Texts made up for the test.
+    end = "<|endoftext|>"
+    texts = [end, f"one {end} two", f"a{end}{end}b  {end}\n c", f"{end[:-1]} {end[1:]} <{end}>", f" {end}", "none", ""]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder(BPE).encode(texts)]
+    assert found == [bpe().encode(text, add_special_tokens=False).ids for text in texts]
+    assert found[0] == [50256]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from(["<|endoftext|>", "<|", "|>", " ", "  ", "\n", "it's", "word", "é", "7"]), max_size=12))
+def test_added_tokens_among_words_give_the_ids_of_the_whole_text(parts):
+    text = "".join(parts)
+    ids = np.frombuffer(encoder(BPE).encode([text])[0], "<u4").tolist()
+    assert ids == bpe().encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("table", ["corpus", "odd_documents", "no_documents"])
 def test_token_files_give_back_every_document(spark, request, plain, table, tmp_path):
     documents = request.getfixturevalue(table)
