@@ -9,10 +9,14 @@ Words are ordered by how often they occur in the corpus, rarest first.  A block
 that meets the threshold must hold one of the template's first words in that
 order (prefix filter), enough template words at all (length filter), and enough
 words from the shared one onwards (positional filter).  What passes is counted
-exactly, so no block is missed."""
+exactly, so no block is missed.
+
+Licenses differ from one another in a word or two, such as their names and
+versions.  A block that meets a notice must therefore also name its license."""
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -35,28 +39,51 @@ def words_of(text: str | None) -> list[bytes]:
 @dataclass(frozen=True)
 class Template:
     """A notice to look for.  An `exact` one counts only where its words stand
-    one after another; any other is met by a block with `containment` of them."""
+    one after another; any other is met by a block with `containment` of them
+    in which the pattern `name` is found, its words joined by single spaces."""
 
     label: str
     text: str
+    name: str = ""
     containment: Fraction = Fraction(4, 5)
     exact: bool = False
 
 
 def phrase(text: str, label: str) -> Template:
-    return Template(label, text, Fraction(1), exact=True)
+    return Template(label, text, containment=Fraction(1), exact=True)
+
+
+def _version(name: str, number: int) -> str:
+    """`name` with `number` as the first number behind it, or `version <number> of the` before it."""
+    return rf"\b{name}(?: (?!v?\d)\S+)* v?{number}\b|\bv(?:ersion)? ?{number}(?: 0)? of the {name}\b"
+
+
+def _license(name: str) -> str:
+    return rf"\b{name} license\b|\bunder(?: the)? {name}\b"
 
 
 #: The sentences by which common licenses are usually declared.
 NOTICES = (
-    Template("apache-2.0", "licensed under the apache license version 2.0"),
-    Template("gpl-3.0", "licensed under the gnu general public license version 3"),
-    Template("cc-by-nc-4.0", "licensed under cc by nc 4.0"),
-    Template("cc-by-4.0", "licensed under a creative commons attribution 4.0 international license"),
-    Template("mit", "released under the mit license"),
-    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
-    Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
-    Template("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v. 2.0"),
+    Template("apache-2.0", "licensed under the apache license version 2.0", _version("apache", 2)),
+    Template("gpl-3.0", "licensed under the gnu general public license version 3", _version("(?:gnu|the) general public license", 3)),
+    Template("cc-by-nc-4.0", "licensed under cc by nc 4.0", _version("by nc(?! sa| nd)", 4)),
+    Template("cc-by-nc-4.0", "licensed under a creative commons attribution noncommercial 4.0 international license", _version("attribution non ?commercial(?! no| share)", 4)),
+    Template("cc-by-4.0", "licensed under cc by 4.0", _version("cc by(?! nc| sa| nd)", 4)),
+    Template("cc-by-4.0", "licensed under a creative commons attribution 4.0 international license", _version("attribution(?! no| share)", 4)),
+    Template("mit", "released under the mit license", _license("mit")),
+    Template(
+        "mit",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
+        "associated documentation files",
+    ),
+    Template("bsd", "released under the bsd license", _license("bsd")),
+    Template(
+        "bsd",
+        "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
+        "source (?:and|or) binary",
+    ),
+    Template("mpl-2.0", "licensed under the mozilla public license version 2.0", _version("mozilla public license", 2)),
+    Template("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v. 2.0", _version("mozilla public license", 2)),
 )
 
 
@@ -86,7 +113,7 @@ class TemplateIndex:
             words = words_of(template.text)
             ordered = sorted(set(words), key=self._rank.__getitem__)
             needed = max(1, ceil(template.containment * len(ordered)))
-            self._templates.append((template, words, frozenset(ordered), needed))
+            self._templates.append((template, words, frozenset(ordered), needed, re.compile(template.name.encode())))
             for position, word in enumerate(ordered[: len(ordered) - needed + 1]):
                 self._prefix[word].append((number, position))
 
@@ -101,7 +128,7 @@ class TemplateIndex:
                     blocks[number, block] = min(position, blocks.get((number, block), position))
         found = []
         for (number, block), position in sorted(blocks.items()):
-            template, phrase_words, token_set, needed = self._templates[number]
+            template, phrase_words, token_set, needed, name = self._templates[number]
             length, start = len(phrase_words), block * len(phrase_words)
             held = sorted({w for w in words[start : start + 2 * length] if w in self._rank}, key=self._rank.__getitem__)
             if len(held) < needed:
@@ -113,7 +140,8 @@ class TemplateIndex:
             if overlap < needed:
                 continue
             if not template.exact:
-                found.append((template, start, overlap / len(token_set)))
+                if name.search(b" ".join(words[start : start + 2 * length])):
+                    found.append((template, start, overlap / len(token_set)))
                 continue
             for at in range(start, min(start + length, len(words) - length + 1)):
                 if words[at : at + length] == phrase_words:

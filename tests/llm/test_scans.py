@@ -36,6 +36,41 @@ def test_notices_are_found_with_missing_words():
     assert found("The version under the bridge was licensed to the driver") == set()
 
 
+@pytest.mark.parametrize(
+    ("text", "labels"),
+    [
+        ("Licensed under the Apache License, Version 2.0", {"apache-2.0"}),
+        ("Licensed under version 2.0 of the Apache License", {"apache-2.0"}),
+        ("Licensed under the Apache License, Version 1.0", set()),
+        ("Released under the Apache License", set()),
+        ("Licensed under the Mozilla Public License, Version 2.0", {"mpl-2.0"}),
+        ("This work is licensed under the GNU General Public License, version 3", {"gpl-3.0"}),
+        ("This work is licensed under the GNU General Public License, version 2", set()),
+        ("This work is licensed under the GNU Lesser General Public License, version 3", set()),
+        ("Licensed under CC BY-NC 4.0", {"cc-by-nc-4.0"}),
+        ("Licensed under CC BY 4.0", {"cc-by-4.0"}),
+        ("Licensed under CC BY-NC-SA 4.0", set()),
+        ("Licensed under CC BY-NC 3.0", set()),
+        ("Licensed under a Creative Commons Attribution 4.0 International License", {"cc-by-4.0"}),
+        ("Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", {"cc-by-nc-4.0"}),
+        ("Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", set()),
+        ("Released under the MIT License", {"mit"}),
+        ("Released under the BSD license", {"bsd"}),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", {"mit"}),
+        ("Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license", set()),
+        ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met", {"bsd"}),
+        ("Redistribution and use in binary form, without modification, are permitted provided that the following conditions are met with or", set()),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", {"mpl-2.0"}),
+        ("This Source Code Form is subject to the terms of the Eclipse Public License, v. 2.0", set()),
+    ],
+)
+def test_notices_are_told_from_the_nearest_other_license(text, labels):
+    index = license_scan.TemplateIndex(license_scan.NOTICES, {})
+    for before in range(0, 40, 3):
+        found = index.search(license_scan.words_of("x " * before + text + "."))
+        assert {template.label for template, _, _ in found} == labels
+
+
 def test_url_rules(spark):
     rules = [url_filter.host_rule(*r) for r in (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))]
     cases = [
