@@ -15,9 +15,14 @@ from coursegrid.llm.queries import PACK_END_ID, byte_bpe_file
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set `lang` to the language of the text; texts without a letter go."""
-    predicted = language_id.predict_languages(docs, language_id.train(docs))
-    return predicted.filter(F.col("predicted.lang") != language_id.UNKNOWN).withColumn("lang", F.col("predicted.lang")).select(*docs.columns)
+    """Set `lang` to the language of the text; texts without a letter go.
+
+    Without any labelled text to learn from, `lang` stays as it is."""
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    predicted = language_id.predict_languages(docs, model)
+    return predicted.filter("predicted.score > 0").withColumn("lang", F.col("predicted.lang")).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
