@@ -114,10 +114,11 @@ def search_block(query: np.ndarray, members: Sequence[np.ndarray], threshold: Fr
     """The members whose Jaccard index with the query reaches the threshold."""
     if not len(query) or not members:
         return []
-    lists: list[list[int]] = [[] for _ in range(len(query))]
-    for number, member in enumerate(members):
-        for place in np.searchsorted(query, np.intersect1d(query, member, assume_unique=True)).tolist():
-            lists[place].append(number)
+    ngrams, numbers = np.concatenate(members), np.repeat(np.arange(len(members)), [len(member) for member in members])
+    order = np.argsort(ngrams, kind="stable")  # keeps the members of each list ascending
+    ngrams, numbers = ngrams[order], numbers[order].tolist()
+    starts, ends = (np.searchsorted(ngrams, query, side).tolist() for side in ("left", "right"))
+    lists = [numbers[start:end] for start, end in zip(starts, ends)]
     least = min(needed_overlap(len(query), len(member), threshold) for member in members)
     found = divide_skip(lists, max(1, least))
     return [number for number, overlap in found.items() if overlap >= needed_overlap(len(query), len(members[number]), threshold)]

@@ -6,13 +6,14 @@ import re
 from collections import defaultdict
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from coursegrid.llm.exact_dedup import drop_duplicates, mark_duplicates
-from coursegrid.llm.ngram_join import divide_skip, keep_one_of_each, near_duplicates
+from coursegrid.llm.ngram_join import divide_skip, keep_one_of_each, near_duplicates, search_block
 
 SPACE = re.compile("[ \t-\r]+")
 
@@ -112,3 +113,13 @@ def test_divide_skip_counts_every_list(lists, needed):
     counts = {m: sum(m in entries for entries in lists) for m in set().union(*lists)}
     found = divide_skip([sorted(entries) for entries in lists], needed)
     assert found == {m: n for m, n in counts.items() if n >= needed}
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.sets(st.integers(0, 12)), st.lists(st.sets(st.integers(0, 12)), max_size=8))
+def test_blocks_are_searched_by_their_lists(query, members):
+    arrays = [np.array(sorted(s), np.uint64) for s in (query, *members)]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delattr(np, "intersect1d")  # the lists alone find the overlaps
+        found = search_block(arrays[0], arrays[1:], Fraction(1, 2))
+    assert sorted(found) == [i for i, m in enumerate(members) if query & m and 2 * len(query & m) >= len(query | m)]
