@@ -14,6 +14,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -83,26 +84,34 @@ PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer_file: str, end_id: int, limits: SequenceLimits = SequenceLimits(), group_rows: int = 1500, max_words: int = 400_000
+    documents: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    limits: SequenceLimits = SequenceLimits(),
+    group_rows: int = 1500,
+    max_words: int = 400_000,
+    prompt: str | None = None,
 ) -> DataFrame:
     """Encode documents (doc_id, text), end each with `end_id`, and pack them.
 
     Returns one row per piece: where it starts in its document, its length and
     checksum, and its place in a sequence.  Every token of a document bears
-    loss.  A NULL text counts as empty and yields the end id alone; repeated
+    loss, unless `prompt` names a column with the prompt that the text answers:
+    its tokens come first and bear none.  A NULL prompt or text counts as empty;
+    without both, the end id stands alone.  Repeated
     rows and NULL ids are packed like any other row; other columns are ignored.
     `sequence_id` is unique but has gaps.  A worker remembers the ids of up to
     `max_words` words, which changes speed and memory only."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end, next_sequence = np.uint32(end_id).tobytes(), TaskContext.get().partitionId() << 40
-        group: list[tuple[int | None, bytes]] = []
+        group: list[tuple[int | None, bytes, int]] = []
         held = 0
 
         def packed() -> pa.RecordBatch:
             nonlocal next_sequence
-            lengths = np.array([len(ids) // 4 for _, ids in group], np.int64)
-            rows = pack(lengths, lengths, limits)
+            lengths = np.array([len(ids) // 4 for _, ids, _ in group], np.int64)
+            rows = pack(lengths, np.array([loss for *_, loss in group], np.int64), limits)
             sums = [zlib.crc32(memoryview(group[e][1])[4 * s : 4 * (s + n)]) for e, s, n in rows[:, :3].tolist()]
             columns = [
                 pa.array([group[e][0] for e in rows[:, 0].tolist()], pa.int64()),
@@ -116,14 +125,17 @@ def pack_documents(
             next_sequence += int(rows[-1, 3]) + 1
             return pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
 
-        for batch in small_batches(batches):
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder(tokenizer_file, max_words).encode(batch.column("text").to_pylist())):
-                group.append((doc_id, ids + end))
-                held += len(ids)
+        for batch in small_batches(small_batches(batches, "prompt") if prompt else batches):
+            encode = encoder(tokenizer_file, max_words).encode
+            prompts = encode(batch.column("prompt").to_pylist()) if prompt else repeat(b"")
+            for doc_id, asked, ids in zip(batch.column("doc_id").to_pylist(), prompts, encode(batch.column("text").to_pylist())):
+                group.append((doc_id, asked + ids + end, len(ids + end) // 4))
+                held += len(asked) + len(ids)
                 if len(group) >= group_rows or held >= 32 << 20:
                     yield packed()
                     group, held = [], 0
         if group:
             yield packed()
 
-    return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, PIECE_SCHEMA)
+    texts = {"text": "text"} | ({"prompt": prompt} if prompt else {})
+    return documents.select("doc_id", *[F.coalesce(column, F.lit("")).alias(name) for name, column in texts.items()]).mapInArrow(run, PIECE_SCHEMA)

@@ -99,6 +99,26 @@ def test_every_token_lies_in_one_piece(request, plain, table):
     assert padding == 0
 
 
+def test_prompts_bear_no_loss(spark, plain):
+    # Prompts and answers made up for the test.
+    rows = [(i, f"Add {i} and {i} " * (i % 9), f"It makes {2 * i}. " * (i % 5)) for i in range(80)] + [(80, None, "alone"), (81, "alone", None), (82, None, None)]
+    limits = SequenceLimits(tokens=256, segments=16, loss_tokens=40)
+    examples = spark.createDataFrame(rows, "doc_id long, question string, text string").coalesce(1)
+    ids = {i: (plain(asked, 0)[:-1], plain(text, 0)) for i, asked, text in rows}
+    used, covered = defaultdict(lambda: [0, 0, 0]), defaultdict(int)
+    for piece in pack_documents(examples, BPE, end_id=0, limits=limits, prompt="question").collect():
+        asked, answer = ids[piece.doc_id]
+        end = piece.start + piece.length
+        assert piece.doc_tokens == len(asked + answer)
+        assert piece.ids_crc32 == zlib.crc32(np.array((asked + answer)[piece.start : end], "<u4").tobytes())
+        covered[piece.doc_id] += piece.length
+        for i, n in enumerate((piece.length, 1, max(0, end - max(piece.start, len(asked))))):
+            used[piece.sequence_id][i] += n
+    assert covered == {i: len(asked + answer) for i, (asked, answer) in ids.items()}
+    assert all(t <= 256 and s <= 16 and loss <= 40 for t, s, loss in used.values())
+    assert max(t for t, *_ in used.values()) > 40
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 300), st.integers(0, 300)), max_size=40))
 def test_packing_keeps_all_limits(examples):
