@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursegrid.llm import exact_dedup, language_id, license_scan, ngram_join, packing, source_mix, token_files, url_filter, winnowing
+from coursegrid.llm import exact_dedup, language_id, license_scan, ngram_join, packing, quality, source_mix, token_files, url_filter, winnowing
 from coursegrid.sources.sinks import new_output_dir
 
 #: Ids that end a document in token files and in packed sequences.
@@ -88,3 +88,13 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     path = new_output_dir(spark, "token-files")
     token_files.write_token_files(_table(spark, folder, "documents"), path, byte_bpe_file(), FILE_END_ID)
     return token_files.token_checksums(token_files.read_token_files(spark, path))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, learned from two thirds of the labels."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    apart = quality.held_out(F.col("doc_id"))
+    labels = _table(spark, folder, "labels").select("doc_id", "quality").filter(F.col("quality").isNotNull() & ~apart)
+    model = quality.train(documents.join(labels, "doc_id"))
+    scored = documents.select("doc_id", apart.alias("held_out"), quality.quality_score(documents, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
