@@ -19,12 +19,19 @@ def _known(events: DataFrame, users: DataFrame) -> DataFrame:
     return events.join(users.select("user_id").dropDuplicates(), "user_id", "left_semi")
 
 
+def _marks(access_log: DataFrame, users: DataFrame, *actions: str) -> DataFrame:
+    """Events of known users with these actions and `uuid`, the token's bytes.
+
+    A login without a valid token stores no session, so it is left out."""
+    marks = access_log.filter(F.col("action").isin(*actions)).withColumn("uuid", canonical_uuid_bytes("token"))
+    return _known(marks.filter((F.col("action") != "login") | F.col("uuid").isNotNull()), users)
+
+
 def upsert_sessions(access_log: DataFrame, sessions: DataFrame, users: DataFrame) -> DataFrame:
-    """Each known user's last login (greatest ts, then event_id) replaces or
-    inserts their session; other sessions stay as they are."""
-    logins = _known(access_log.filter(F.col("action") == "login"), users)
-    last = logins.groupBy("user_id").agg(F.max(F.struct("ts", "event_id", "token")).alias("_w")).select(
-        "user_id", canonical_uuid_bytes(F.col("_w.token")).alias("uuid"), to_second(F.col("_w.ts")).alias("ts")
+    """Each known user's last login with a valid token (greatest ts, then event_id)
+    replaces or inserts their session; other sessions stay as they are."""
+    last = _marks(access_log, users, "login").groupBy("user_id").agg(F.max(F.struct("ts", "event_id", "uuid")).alias("_w")).select(
+        "user_id", "_w.uuid", to_second(F.col("_w.ts")).alias("ts")
     )
     return sessions.select(*SESSION_COLUMNS).join(last, "user_id", "left_anti").unionByName(last)
 
@@ -36,13 +43,10 @@ def remove_sessions(access_log: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def refresh_sessions(access_log: DataFrame, sessions: DataFrame, users: DataFrame) -> DataFrame:
-    """The last login or logout of each known user decides: a login sets the
-    session, a logout removes it; users without such events keep theirs."""
-    marks = _known(access_log.filter(F.col("action").isin("login", "logout")), users)
-    last = marks.groupBy("user_id").agg(F.max(F.struct("ts", "event_id", "action", "token")).alias("_w"))
-    set_rows = last.filter(F.col("_w.action") == "login").select(
-        "user_id", canonical_uuid_bytes(F.col("_w.token")).alias("uuid"), to_second(F.col("_w.ts")).alias("ts")
-    )
+    """The last login with a valid token, or logout, of each known user decides: a
+    login sets the session, a logout removes it; users without such events keep theirs."""
+    last = _marks(access_log, users, "login", "logout").groupBy("user_id").agg(F.max(F.struct("ts", "event_id", "action", "uuid")).alias("_w"))
+    set_rows = last.filter(F.col("_w.action") == "login").select("user_id", "_w.uuid", to_second(F.col("_w.ts")).alias("ts"))
     untouched = sessions.select(*SESSION_COLUMNS).join(last.select("user_id"), "user_id", "left_anti")
     return untouched.unionByName(set_rows)
 

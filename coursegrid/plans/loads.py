@@ -197,8 +197,11 @@ SELECT request_id, course_name, course_owner, end_date, max_number_of_students,
 FROM t
 """
 
-UPSERT_SESSIONS_SQL = """
-WITH l AS (SELECT DISTINCT * FROM access_log WHERE action = 'login' AND user_id IN (SELECT user_id FROM users)),
+# Logins that store a session: their token is UUID text.
+_VALID = "coalesce(regexp_full_match(token, '[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}'), false)"
+
+UPSERT_SESSIONS_SQL = f"""
+WITH l AS (SELECT DISTINCT * FROM access_log WHERE action = 'login' AND {_VALID} AND user_id IN (SELECT user_id FROM users)),
 w AS (SELECT user_id, token, ts FROM (
         SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, event_id DESC) AS rn FROM l) WHERE rn = 1),
 n AS (SELECT user_id, unhex(replace(token, '-', '')) AS uuid, date_trunc('second', ts) AS ts FROM w)
@@ -211,9 +214,9 @@ SELECT * FROM sessions
 WHERE user_id NOT IN (SELECT user_id FROM access_log WHERE action = 'logout' AND user_id IS NOT NULL)
 """
 
-SESSION_REFRESH_SQL = """
+SESSION_REFRESH_SQL = f"""
 WITH l AS (SELECT DISTINCT * FROM access_log
-           WHERE action IN ('login', 'logout') AND user_id IN (SELECT user_id FROM users)),
+           WHERE (action = 'logout' OR action = 'login' AND {_VALID}) AND user_id IN (SELECT user_id FROM users)),
 w AS (SELECT user_id, action, token, ts FROM (
         SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, event_id DESC) AS rn FROM l) WHERE rn = 1)
 SELECT user_id, uuid, ts FROM sessions WHERE user_id NOT IN (SELECT user_id FROM w)
