@@ -46,7 +46,7 @@ def gaps(events: DataFrame) -> DataFrame:
     return e.withColumn("gap", seconds_between("prev_ts", "ts"))
 
 
-def _visits_in_slices(log: DataFrame, gap_seconds: int) -> DataFrame:
+def visits_in_slices(log: DataFrame, gap_seconds: int) -> DataFrame:
     """Each user's visits as they look within single hours: user_id, start_ts,
     end_ts and n_requests.  The log is shuffled once, by user and hour."""
     events = log.filter(F.col("user_id").isNotNull()).select("event_id", "user_id", to_second("ts").alias("ts")).withColumn(SLICE, to_hour("ts"))
@@ -68,7 +68,7 @@ def idle_sessions(log: DataFrame, gap_seconds: int = 300, wrap_days: bool = Fals
     Visits are first built within hours, then joined where an hour's last visit
     goes on in a later one; that table has a row per visit and hour at most."""
     in_order = Window.partitionBy("user_id").orderBy("start_ts")
-    parts = _visits_in_slices(log, gap_seconds).withColumn("_gap", seconds_between(F.lag("end_ts").over(in_order), F.col("start_ts")))
+    parts = visits_in_slices(log, gap_seconds).withColumn("_gap", seconds_between(F.lag("end_ts").over(in_order), F.col("start_ts")))
     measured = F.col("_gap") % F.lit(DAY_SECONDS) if wrap_days else F.col("_gap")
     starts = F.col("_gap").isNull() | (measured > F.lit(gap_seconds))
     joined = parts.withColumn("_start", starts).withColumn("session_no", F.sum(F.col("_start").cast("long")).over(in_order))
@@ -78,6 +78,20 @@ def idle_sessions(log: DataFrame, gap_seconds: int = 300, wrap_days: bool = Fals
     return joined.groupBy("user_id", "session_no").agg(*aggs)
 
 
+def merge_visits(parts: DataFrame, gap_seconds: int = 300) -> DataFrame:
+    """Join each user's visits that overlap or lie at most ``gap_seconds`` apart.
+
+    The parts (user_id, start_ts, end_ts, n_requests) may come from different
+    requests of the same time; together they give the visits of all requests."""
+    in_order = Window.partitionBy("user_id").orderBy("start_ts", "end_ts")
+    reached = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(seconds_between(reached, F.col("start_ts")) > F.lit(gap_seconds), F.lit(True))
+    numbered = parts.withColumn("_start", starts.cast("long")).withColumn("session_no", F.sum("_start").over(in_order))
+    return numbered.groupBy("user_id", "session_no").agg(
+        F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("n_requests").alias("n_requests")
+    )
+
+
 def visit_length_stats(visits: DataFrame) -> DataFrame:
     d = visits.withColumn("duration", seconds_between("start_ts", "end_ts"))
     return d.groupBy(F.to_date("start_ts").alias("day")).agg(

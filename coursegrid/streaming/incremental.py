@@ -1,56 +1,79 @@
 """Building blocks for exactly-once micro-batch jobs with Parquet outputs.
 
-Every micro-batch appends one folder per output, named after its batch id.  A
-batch that is replayed after a failure finds the folders it completed and leaves
-them; a half-written one is never seen, since folders are renamed into place.
+Every micro-batch appends one folder per output and then a commit row that names it.
+Readers open committed folders only, so half-written ones are never seen, nothing is
+renamed, and a batch that is replayed after a failure keeps what it had completed.
 Rows count however late they are: repeats are found among the stored events of
 the same dates, not within a time limit.
+
+A table whose rows change is kept as versions by key: a batch appends the new rows
+of the keys concerned, and readers take each key's latest.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-def batch_dir(root: str, batch_id: int) -> str:
-    return os.path.join(root, f"batch_id={batch_id}")
+COMMITS = "batch_id long, attempt string, committed timestamp"
 
 
-def _file_system(spark: SparkSession, path: str):
+def _exists(spark: SparkSession, path: str) -> bool:
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    hpath, fs = _file_system(spark, path)
-    return fs.exists(hpath)
+def committed(spark: SparkSession, root: str) -> dict[int, str]:
+    """The folder of every completed batch; of several attempts the first counts."""
+    if not _exists(spark, f"{root}/commits"):
+        return {}
+    rows = spark.read.schema(COMMITS).parquet(f"{root}/commits").collect()
+    first = sorted(rows, key=lambda r: (r.committed, r.attempt), reverse=True)
+    return {r.batch_id: f"{root}/rows/batch_id={r.batch_id}/attempt={r.attempt}" for r in first}
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Write one batch's rows, unless an earlier attempt completed them."""
-    spark, target = df.sparkSession, batch_dir(root, batch_id)
-    if _exists(spark, target):
+    spark = df.sparkSession
+    if batch_id in committed(spark, root):
         return
-    attempt = os.path.join(root, f"_attempt-{uuid.uuid4().hex}")
-    df.write.partitionBy(*partition_by).parquet(attempt)
-    source, fs = _file_system(spark, attempt)
-    if not fs.rename(source, _file_system(spark, target)[0]):
-        raise OSError(f"{attempt} can't be renamed to {target}")
+    attempt = uuid.uuid4().hex
+    df.write.partitionBy(*partition_by).parquet(f"{root}/rows/batch_id={batch_id}/attempt={attempt}")
+    row = spark.range(1, numPartitions=1).select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt"), F.current_timestamp().alias("committed"))
+    row.write.mode("append").parquet(f"{root}/commits")
+
+
+def read_batches(spark: SparkSession, root: str, schema: T.StructType | str, before: int | None = None) -> DataFrame:
+    """All rows written by completed batches (with batch_id < ``before``)."""
+    fields = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    full = T.StructType(fields + [T.StructField("batch_id", T.LongType())])
+    folders = [folder for batch_id, folder in sorted(committed(spark, root).items()) if before is None or batch_id < before]
+    if not folders:
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).option("basePath", f"{root}/rows").parquet(*folders).select(*full.names)
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """All rows written by earlier batches (batch_id < ``before``)."""
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    if not _exists(spark, root):
-        return spark.createDataFrame([], full)
-    df = spark.read.schema(full).option("basePath", root).parquet(root)
-    return df if before is None else df.filter(F.col("batch_id") < before)
+def latest(versions: DataFrame, key: str) -> DataFrame:
+    """The rows that the last batch wrote for each ``key``, without batch_id."""
+    last = F.max("batch_id").over(Window.partitionBy(key))
+    return versions.withColumn("_last", last).filter("batch_id = _last").drop("_last", "batch_id")
+
+
+def bucket_of(key: Column, buckets: int) -> Column:
+    """The folder in which a key's versions lie."""
+    return F.pmod(F.hash(key), F.lit(buckets)).alias("bucket")
+
+
+def versions_of(spark: SparkSession, root: str, schema: str, keys: DataFrame, key: str, buckets: int, before: int) -> DataFrame:
+    """What earlier batches wrote for the ``keys`` (distinct rows of ``key``).
+
+    Only the buckets that hold one of the keys are read."""
+    near = [row.bucket for row in keys.select(bucket_of(F.col(key), buckets)).distinct().collect()]
+    return read_batches(spark, root, schema, before).filter(F.col("bucket").isin(near)).join(keys, key, "left_semi")
 
 
 def events_once(stream: DataFrame, events_root: str, columns: list[str], handle: Callable[[DataFrame, int], None]):

@@ -21,7 +21,7 @@ from coursegrid.operators import loads as load_ops
 from coursegrid.operators import visits as visit_ops
 from coursegrid.sources import schemas, sinks
 from coursegrid.sources.tables import Tables, read_stream
-from coursegrid.streaming.incremental import events_once, read_batches, run_available, stored_events, write_batch
+from coursegrid.streaming.incremental import bucket_of, events_once, latest, read_batches, run_available, versions_of, write_batch
 
 
 def _dirs(spark, job, out_dir):
@@ -112,70 +112,102 @@ def live_occupancy_stream(spark: SparkSession, path: str, out_dir: str | None =
     )
 
 
-STORED_POST = T.StructType(
-    [
-        T.StructField("channel_id", T.LongType()), T.StructField("user_id", T.LongType()),
-        T.StructField("ts", T.TimestampNTZType()), T.StructField("content", T.StringType()),
-    ]
-)
+POST = "event_id long, ts timestamp_ntz, user_id long, channel_id long, payload string, key_ts timestamp_ntz"
+STORED_POST = f"{POST}, message string, day date"
+POST_KEY = ["user_id", "channel_id", "key_ts"]
+
+
+def _first_posts(stored: DataFrame) -> DataFrame:
+    """Of the posts stored under one key, the one with the lowest event_id."""
+    rest = [c for c in stored.columns if c not in POST_KEY]
+    return stored.groupBy(*POST_KEY).agg(F.min_by(F.struct(*rest), "event_id").alias("_post")).select(*POST_KEY, "_post.*")
 
 
 def chat_post_ingest_stream(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Validate streamed chat posts, store the valid ones whose key is free,
     write rejected posts with a reason, and return the live feed rows.
 
-    A batch looks keys up among the messages of its own dates only."""
+    A batch looks keys up among the messages of its own dates only.  Of valid posts
+    with one key the lowest event_id is stored, also if it arrives last: it is then
+    stored too, and the post that held the key is written as rejected.  Readers of the
+    stored posts take the lowest event_id of each key."""
     t = Tables(spark, path)
     out, cp = _dirs(spark, "chat_post_ingest_stream", out_dir)
     stored_root, rejected_root = os.path.join(out, "messages"), os.path.join(out, "rejected")
-    by_day = T.StructType(STORED_POST.fields + [T.StructField("day", T.DateType())])
 
     def ingest(posts: DataFrame, batch_id: int) -> None:
         span = posts.agg(F.min(to_second("ts")).alias("low"), F.max("ts").alias("high"), F.collect_set(F.to_date("ts")).alias("days")).first()
-        near = lambda ts: ts.between(F.lit(span.low), F.lit(span.high)) if span.low else F.lit(False)
-        earlier = read_batches(spark, stored_root, by_day, before=batch_id).filter(F.col("day").isin(span.days))
-        taken = t.messages.filter(near(F.col("ts"))).unionByName(earlier.drop("batch_id", "day"))
-        checked = chat_ops.post_outcomes(posts, t.users, t.channels, taken).persist()
-        stored = checked.filter(F.col("outcome") == "stored").select(
-            "channel_id", "user_id", F.col("key_ts").alias("ts"), F.col("message").alias("content"), F.to_date("ts").alias("day")
-        )
-        write_batch(stored, stored_root, batch_id, ("day",))
-        write_batch(checked.filter(F.col("outcome") != "stored").drop("message"), rejected_root, batch_id)
+        near = t.messages.filter(F.col("ts").between(F.lit(span.low), F.lit(span.high)) if span.low else F.lit(False))
+        checked = chat_ops.post_outcomes(posts, t.users, t.channels, near).withColumn("day", F.to_date("ts")).persist()
+        valid = checked.filter(F.col("outcome") == "stored").drop("outcome")
+        earlier = read_batches(spark, stored_root, STORED_POST, before=batch_id).filter(F.col("day").isin(span.days)).drop("batch_id")
+        holders = _first_posts(earlier).join(valid.select(*POST_KEY), POST_KEY, "left_semi")
+        first = _first_posts(valid.unionByName(holders)).select("event_id").persist()
+        write_batch(valid.join(first, "event_id", "left_semi"), stored_root, batch_id, ("day",))
+        beaten = valid.unionByName(holders).join(first, "event_id", "left_anti").withColumn("outcome", F.lit("key_clash"))
+        # A holder that an earlier batch stored is rejected only now; posts of this batch never were stored.
+        rejected = checked.filter(F.col("outcome") != "stored").unionByName(beaten)
+        write_batch(rejected.drop("message", "day"), rejected_root, batch_id)
+        first.unpersist()
         checked.unpersist()
 
     posts = read_stream(spark, path, "chat_events").filter(F.col("kind") == "post")
     run_available(events_once(posts, os.path.join(out, "events"), ["event_id"], ingest), cp)
-    stored = read_batches(spark, stored_root, by_day).drop("batch_id", "day")
+    stored = _first_posts(read_batches(spark, stored_root, STORED_POST).drop("batch_id"))
     return stored.join(t.users.select("user_id", F.col("name").alias("user_name")), "user_id", "left").select(
-        "channel_id", "user_id", "ts", "content", "user_name", chat_date("ts").alias("date")
+        "channel_id", "user_id", F.col("key_ts").alias("ts"), F.col("message").alias("content"), "user_name", chat_date("key_ts").alias("date")
     )
 
 
+def rejected_posts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The posts that :func:`chat_post_ingest_stream` rejected, with their outcome."""
+    return read_batches(spark, os.path.join(out_dir, "rejected"), f"{POST}, outcome string").drop("batch_id")
+
+
 EVENT = ["event_id", "user_id", "ts", "action"]
+VISIT = "user_id long, session_no long, start_ts timestamp_ntz, end_ts timestamp_ntz, n_requests long, bucket int"
+STATE = "event_id long, user_id long, ts timestamp_ntz, action string, state string, bucket int"
 
 
-def _stored_log(spark: SparkSession, path: str, out: str, cp: str) -> DataFrame:
-    """Append the access log's new events to a table by date, and return it.
+def idle_sessions_stream(
+    spark: SparkSession, path: str, out_dir: str | None = None, gap_seconds: int = 300, buckets: int = 64
+) -> DataFrame:
+    """Users' visits, kept up to date from the streamed access log.
 
-    A batch costs what it holds: nothing stored earlier is rewritten.  An event
-    waits here until the job reads the table in time order, so a row may arrive
-    at any time."""
-    log, events = read_stream(spark, path, "access_log"), os.path.join(out, "events")
-    run_available(events_once(log, events, EVENT, lambda fresh, batch_id: None), cp)
-    return read_batches(spark, events, stored_events(log, EVENT)).select(*EVENT)
+    A batch reads and writes the visits of its own users only: the visits that its
+    requests make are joined with those stored, wherever they fall in time.  Users
+    are stored in ``buckets`` folders; a resumed job must keep their number."""
+    out, cp = _dirs(spark, "idle_sessions_stream", out_dir)
+    root = os.path.join(out, "visits")
 
+    def update(fresh: DataFrame, batch_id: int) -> None:
+        users = fresh.filter("user_id IS NOT NULL").select("user_id").distinct()
+        stored = latest(versions_of(spark, root, VISIT, users, "user_id", buckets, batch_id), "user_id")
+        parts = visit_ops.visits_in_slices(fresh, gap_seconds).drop(visit_ops.SLICE, "_part")
+        visits = visit_ops.merge_visits(stored.select(*parts.columns).unionByName(parts), gap_seconds)
+        write_batch(visits.withColumn("bucket", bucket_of(F.col("user_id"), buckets)).repartition("bucket"), root, batch_id, ("bucket",))
 
-def idle_sessions_stream(spark: SparkSession, path: str, out_dir: str | None = None, gap_seconds: int = 300) -> DataFrame:
-    """Users' visits from the streamed access log, written to a table of visits.
+    run_available(events_once(read_stream(spark, path, "access_log"), os.path.join(out, "events"), ["event_id"], update), cp)
+    return latest(read_batches(spark, root, VISIT), "user_id").drop("bucket")
 
-    Every run appends what has arrived and writes the visits anew."""
-    out, cp = _dirs(spark, "idle_sessions_stream", out_dir)
-    visits = visit_ops.idle_sessions(_stored_log(spark, path, out, cp), gap_seconds)
-    return sinks.write_and_read(spark, visits, sinks.new_output_dir(spark, "visits", out))
 
+def session_states_stream(
+    spark: SparkSession, path: str, out_dir: str | None = None, gap_seconds: int = 300, buckets: int = 64
+) -> DataFrame:
+    """Login states of the streamed access log, with late rows in time order.
 
-def session_states_stream(spark: SparkSession, path: str, out_dir: str | None = None, gap_seconds: int = 300) -> DataFrame:
-    """Login states of the streamed access log, with late rows in time order."""
+    A batch replays the events of its own users only, and writes the new events and
+    those whose state a late row has changed.  Users are stored in ``buckets``
+    folders; a resumed job must keep their number."""
     out, cp = _dirs(spark, "session_states_stream", out_dir)
-    states = visit_ops.session_states(_stored_log(spark, path, out, cp), gap_seconds)
-    return sinks.write_and_read(spark, states, sinks.new_output_dir(spark, "states", out))
+    root = os.path.join(out, "states")
+
+    def update(fresh: DataFrame, batch_id: int) -> None:
+        users = fresh.filter("user_id IS NOT NULL").select("user_id").distinct()
+        stored = latest(versions_of(spark, root, STATE, users, "user_id", buckets, batch_id), "event_id")
+        states = visit_ops.session_states(stored.select(*EVENT).unionByName(fresh.select(*EVENT)), gap_seconds)
+        changed = states.join(stored.select("event_id", "state"), ["event_id", "state"], "left_anti")
+        write_batch(changed.withColumn("bucket", bucket_of(F.col("user_id"), buckets)).repartition("bucket"), root, batch_id, ("bucket",))
+
+    run_available(events_once(read_stream(spark, path, "access_log"), os.path.join(out, "events"), ["event_id"], update), cp)
+    return latest(read_batches(spark, root, STATE), "event_id").drop("bucket")

@@ -6,6 +6,7 @@ import pytest
 
 from coursegrid.sources import schemas
 from coursegrid.streaming import jobs
+from coursegrid.streaming.incremental import read_batches
 
 DAY = dt.datetime(2026, 3, 20, 12)
 LATE = DAY - dt.timedelta(days=10)
@@ -62,11 +63,36 @@ def test_late_posts_are_stored_or_rejected(spark, folder):
     clash, late = _post(2, DAY, '{"message": "same second"}'), _post(3, LATE, '{"message": "late"}')
     _write(spark, folder, "chat_events", [clash, late, _post(4, LATE, '{"message": "late"} junk'), late])
     assert {(r.ts, r.content) for r in ingest().collect()} == {(DAY, "hello"), (LATE, "late")}
-    rejected = spark.read.parquet(str(out / "rejected")).select("event_id", "outcome").collect()
-    assert {tuple(r) for r in rejected} == {(2, "key_clash"), (4, "bad_json")}
+    rejected = lambda: sorted(map(tuple, jobs.rejected_posts(spark, str(out)).select("event_id", "outcome").collect()))
+    assert rejected() == [(2, "key_clash"), (4, "bad_json")]
     assert {(r.window_start, r.n_posts, r.n_authors) for r in counts().collect()} == {(DAY, 2, 1), (LATE, 2, 1)}
 
 
+def test_the_lowest_event_id_keeps_its_key_whenever_it_arrives(spark, folder):
+    out = str(folder / "order")
+    ingest = lambda: {(r.ts, r.content) for r in jobs.chat_post_ingest_stream(spark, str(folder), out_dir=out).collect()}
+    rejected = lambda: sorted(map(tuple, jobs.rejected_posts(spark, out).select("event_id", "outcome").collect()))
+    _write(spark, folder, "chat_events", [_post(9, LATE, '{"message": "nine"}'), _post(8, LATE, '{"message": "eight"}')])
+    assert ingest() == {(DAY, "hello"), (LATE, "eight")} and rejected() == [(9, "key_clash")]
+    _write(spark, folder, "chat_events", [_post(5, LATE, '{"message": "five"}'), _post(6, LATE, '{"message": "six"}')])
+    assert ingest() == {(DAY, "hello"), (LATE, "five")} and rejected() == [(6, "key_clash"), (8, "key_clash"), (9, "key_clash")]
+    _write(spark, folder, "chat_events", [_post(7, LATE, '{"message": "seven"}')])
+    assert ingest() == {(DAY, "hello"), (LATE, "five")} and rejected()[1] == (7, "key_clash")
+
+
+@pytest.mark.parametrize(("job", "table", "rows"), [("idle_sessions_stream", "visits", 1), ("session_states_stream", "states", 2)])
+def test_a_batch_writes_only_the_users_it_concerns(spark, folder, job, table, rows):
+    run = lambda: getattr(jobs, job)(spark, str(folder), out_dir=str(folder / job))
+    _write(spark, folder, "access_log", [_request(10 + user, DAY, user) for user in range(20, 40)])
+    before = run().count()
+    # A login before the one stored request of user 21 changes that request's state.
+    _write(spark, folder, "access_log", [_request(90, DAY - dt.timedelta(seconds=9), 21, "login")])
+    assert run().count() == before + rows - 1
+    written = read_batches(spark, str(folder / job / table), "user_id long").orderBy("batch_id").collect()
+    last = [r.user_id for r in written if r.batch_id == written[-1].batch_id]
+    assert last == [21] * rows
+
+
 def test_occupancy_resumes(spark, folder):
     run = lambda: {(r.n_before, r.n_after) for r in jobs.live_occupancy_stream(spark, str(folder), out_dir=str(folder / "seats")).collect()}
     assert run() == {(1, 2)}
