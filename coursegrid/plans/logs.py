@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coursegrid.operators import logs as ops
-from coursegrid.operators import visits
+from coursegrid.operators import idle_clock, visits
 from coursegrid.sources import sinks
 from coursegrid.sources.tables import Tables
 
@@ -68,6 +68,10 @@ def session_states(spark: SparkSession, path: str, gap_seconds: int = 300) -> Da
     return visits.session_states(_log(spark, path), gap_seconds)
 
 
+def logins_cut_by_idle_clock(spark: SparkSession, path: str, gap_seconds: int = 300) -> DataFrame:
+    return idle_clock.logins_cut_by_idle_clock(_log(spark, path), gap_seconds)
+
+
 _LOG = "log AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id) AS rn FROM access_log) WHERE rn = 1)"
 
 DAILY_ACTIVE_USERS_SQL = f"""
