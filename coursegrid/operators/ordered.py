@@ -30,10 +30,13 @@ def _sliced(df: DataFrame, bucket) -> tuple[DataFrame, str, bool]:
 
 
 def _join_slices(rows: DataFrame, slices: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach each slice's values to its rows; NULL keys match each other."""
+    """Attach each slice's values to its rows.
+
+    Plain equality keeps rows where they are if they are partitioned by the keys.
+    Rows with a NULL key have no slice before them; they stay, each slice alone."""
     renamed = slices.select(*[F.col(k).alias(f"_slice_{k}") if k in keys else F.col(k) for k in slices.columns])
-    same = [F.col(k).eqNullSafe(F.col(f"_slice_{k}")) for k in keys]
-    return rows.join(renamed, same).drop(*[f"_slice_{k}" for k in keys])
+    same = [F.col(k) == F.col(f"_slice_{k}") for k in keys]
+    return rows.join(renamed, same, "left").drop(*[f"_slice_{k}" for k in keys])
 
 
 def id_bucket(col: str, width: int = 1_000_000) -> Column:
@@ -63,7 +66,7 @@ def running_total(
     upto = 0 if include_current else -1
     inside = Window.partitionBy(*keys, b).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, upto)
     result = _join_slices(base, offsets, [*keys, b]).withColumn(
-        out, F.col("_off") + F.coalesce(F.sum("_val").over(inside), F.lit(0))
+        out, F.coalesce("_off", F.lit(0)) + F.coalesce(F.sum("_val").over(inside), F.lit(0))
     ).drop("_val", "_off")
     return result.drop("_bkt") if made else result
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coursegrid.operators import chat as ops
+from coursegrid.operators import engagement, topics
 from coursegrid.sources import sinks
 from coursegrid.sources.tables import Tables
 
@@ -53,6 +54,28 @@ def post_rejections_daily(spark: SparkSession, path: str) -> DataFrame:
     return ops.post_rejections_daily(ops.post_outcomes(t.chat_events, t.users, t.channels, t.messages))
 
 
+def owner_response_times(spark: SparkSession, path: str) -> DataFrame:
+    """How long students' posts wait for the course owner's next post."""
+    t = Tables(spark, path)
+    return engagement.owner_response_times(t.messages, t.courses, t.users)
+
+
+def unread_message_digest(spark: SparkSession, path: str) -> DataFrame:
+    """The messages that every member has not seen yet, per channel."""
+    t = Tables(spark, path)
+    return engagement.unread_message_digest(t.courses, t.enrolments, t.messages, t.chat_events)
+
+
+def stale_channel_report(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return engagement.stale_channel_report(t.messages, t.courses)
+
+
+def channel_topics(spark: SparkSession, path: str, k: int = 10) -> DataFrame:
+    """The words that set every channel apart from the others."""
+    return topics.channel_topics(Tables(spark, path).messages, k)
+
+
 CHANNEL_HISTORY_SQL = """
 SELECT m.channel_id, row_number() OVER (PARTITION BY m.channel_id ORDER BY m.ts, m.user_id) AS seq,
        m.ts, m.user_id, u.name, m.content
@@ -114,3 +137,33 @@ s AS (
       SELECT 1 FROM enrolments e WHERE e.user_id = m.user_id AND e.course_id = c.course_id))))
 SELECT channel_id, count(*) AS n_posts, count(DISTINCT user_id) AS n_authors FROM s GROUP BY 1
 """
+
+OWNER_RESPONSE_TIMES_SQL = """
+WITH m AS (SELECT DISTINCT * FROM messages),
+o AS (SELECT DISTINCT course_owner, channel_id FROM courses WHERE course_owner IS NOT NULL),
+p AS (SELECT o.course_owner, m.channel_id, m.ts FROM m JOIN o ON o.channel_id = m.channel_id
+      WHERE m.user_id <> o.course_owner AND m.user_id IN (SELECT user_id FROM users WHERE is_student)),
+w AS (SELECT p.course_owner, (epoch_us(a.ts) - epoch_us(p.ts)) / 1e6 AS wait
+      FROM p ASOF LEFT JOIN m a ON a.channel_id = p.channel_id AND a.user_id = p.course_owner AND p.ts < a.ts)
+SELECT course_owner, count(*) AS n_posts, count(wait) AS n_answered, avg(wait), median(wait), max(wait) FROM w GROUP BY 1
+"""
+
+UNREAD_MESSAGE_DIGEST_SQL = """
+WITH m AS (SELECT DISTINCT * FROM messages),
+mem AS (SELECT e.user_id, c.channel_id FROM enrolments e JOIN courses c ON c.course_id = e.course_id WHERE c.channel_id IS NOT NULL
+        UNION SELECT course_owner, channel_id FROM courses WHERE course_owner IS NOT NULL AND channel_id IS NOT NULL),
+s AS (SELECT user_id, channel_id, max(ts) AS last_read FROM (
+        SELECT user_id, channel_id, ts FROM m UNION ALL SELECT user_id, channel_id, ts FROM chat_events WHERE kind IN ('history', 'post'))
+      GROUP BY ALL)
+SELECT mem.user_id, mem.channel_id, s.last_read, count(*) AS n_unread, min(m.ts) AS first_unread_ts
+FROM mem LEFT JOIN s ON s.user_id = mem.user_id AND s.channel_id = mem.channel_id
+JOIN m ON m.channel_id = mem.channel_id AND (s.last_read IS NULL OR m.ts > s.last_read) GROUP BY ALL
+"""
+
+STALE_CHANNEL_REPORT_SQL = """
+WITH e AS (SELECT channel_id, max(duration) AS end_date FROM courses WHERE channel_id IS NOT NULL
+           GROUP BY 1 HAVING count(*) = count(duration))
+SELECT m.channel_id, (floor((epoch_us(m.ts) - epoch_us(e.end_date)) / (7 * 86400e6)) + 1)::INTEGER AS week_no, e.end_date,
+       count(*) AS n_posts, count(DISTINCT m.user_id) AS n_authors
+FROM (SELECT DISTINCT * FROM messages) m JOIN e ON e.channel_id = m.channel_id WHERE m.ts > e.end_date GROUP BY ALL
+"""

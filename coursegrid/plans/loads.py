@@ -10,16 +10,19 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursegrid.operators import archive
 from coursegrid.operators import loads as ops
 from coursegrid.operators import sessions as sess
 from coursegrid.sources import sinks
 from coursegrid.sources.tables import Tables
 
 DEFAULT_SWEEP_AS_OF = dt.datetime(2026, 1, 5)
+TERM_END = dt.datetime(2026, 7, 6)
 
 
 def _out(spark, job, out_dir):
@@ -49,6 +52,12 @@ def enrol_users_capped(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def course_waitlist_pressure(spark: SparkSession, path: str) -> DataFrame:
+    """Enrol requests per course and week that found no free seat."""
+    t = Tables(spark, path)
+    return ops.course_waitlist_pressure(ops.enrol_outcomes_capped(t.enrol_requests, t.enrolments, t.users, t.courses), t.courses)
+
+
 def enrol_request_outcomes_daily(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return ops.enrol_request_outcomes_daily(ops.enrol_outcomes(t.enrol_requests, t.enrolments, t.users, t.courses))
@@ -134,6 +143,22 @@ def stale_session_sweep(
     return sinks.write_and_read(spark, sess.sweep_sessions(t.sessions, as_of, ttl_seconds), out)
 
 
+def term_archive(spark: SparkSession, path: str, as_of=TERM_END, out_dir: str | None = None) -> DataFrame:
+    """Split the tables into ``<out>/kept`` and ``<out>/archived`` and count the rows.
+
+    Both are folders of tables like the one read."""
+    t = Tables(spark, path)
+    out = _out(spark, "term_archive", out_dir)
+    counts = []
+    for name, rows in archive.term_split({n: t[n] for n in ("courses", "enrolments", "channels", "messages")}, as_of).items():
+        rows = rows.persist()
+        for status, mine in (("archived", F.col("archived")), ("kept", ~F.col("archived"))):
+            written = sinks.write_and_read(spark, rows.filter(mine).drop("archived"), os.path.join(out, status, f"{name}.parquet"))
+            counts.append(written.agg(F.count("*").alias("n")).select(F.lit(name).alias("table_name"), F.lit(status).alias("status"), "n"))
+        rows.unpersist()
+    return reduce(DataFrame.unionByName, counts)
+
+
 _ENROL = """
 o AS (
   SELECT r.request_id, r.ts, r.user_id, r.course_id,
@@ -228,3 +253,14 @@ STALE_SESSION_SWEEP_SQL = """
 SELECT * FROM sessions
 WHERE ts IS NULL OR floor((epoch_us(TIMESTAMP '2026-01-05 00:00:00') - epoch_us(ts)) / 1000000) <= 300
 """
+
+TERM_ARCHIVE_SQL = """
+WITH c AS (SELECT DISTINCT *, coalesce(duration < TIMESTAMP '2026-07-06', false) AS gone FROM courses),
+q AS (SELECT channel_id FROM c WHERE channel_id IS NOT NULL GROUP BY 1 HAVING bool_and(gone)),
+r AS (SELECT 'courses' AS table_name, gone FROM c
+      UNION ALL SELECT 'enrolments', course_id IN (SELECT course_id FROM c WHERE gone) FROM (SELECT DISTINCT * FROM enrolments)
+      UNION ALL SELECT 'channels', channel_id IN (SELECT channel_id FROM q) FROM (SELECT DISTINCT * FROM channels)
+      UNION ALL SELECT 'messages', channel_id IN (SELECT channel_id FROM q) FROM (SELECT DISTINCT * FROM messages))
+SELECT t.table_name, s.status, (SELECT count(*) FROM r WHERE r.table_name = t.table_name AND r.gone = (s.status = 'archived')) AS n
+FROM (VALUES ('courses'), ('enrolments'), ('channels'), ('messages')) t(table_name), (VALUES ('archived'), ('kept')) s(status)
+"""

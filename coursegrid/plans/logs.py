@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coursegrid.operators import logs as ops
-from coursegrid.operators import idle_clock, visits
+from coursegrid.operators import engagement, idle_clock, visits
 from coursegrid.sources import sinks
 from coursegrid.sources.tables import Tables
 
@@ -72,6 +72,11 @@ def logins_cut_by_idle_clock(spark: SparkSession, path: str, gap_seconds: int =
     return idle_clock.logins_cut_by_idle_clock(_log(spark, path), gap_seconds)
 
 
+def weekly_retention(spark: SparkSession, path: str) -> DataFrame:
+    """How many of each week's new users come back in every later week."""
+    return engagement.weekly_retention(_log(spark, path))
+
+
 _LOG = "log AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id) AS rn FROM access_log) WHERE rn = 1)"
 
 DAILY_ACTIVE_USERS_SQL = f"""
@@ -178,3 +183,14 @@ FROM f
 UNION ALL
 SELECT event_id, user_id, ts, action, 'anonymous' FROM ev WHERE user_id IS NULL
 """
+
+WEEKLY_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT user_id, CAST(date_trunc('week', ts) AS DATE) AS week FROM access_log WHERE user_id IS NOT NULL),
+f AS (SELECT user_id, min(week) AS cohort_week FROM a GROUP BY 1),
+s AS (SELECT cohort_week, count(*) AS n_users FROM f GROUP BY 1),
+g AS (SELECT cohort_week, n_users, unnest(range(0, date_diff('day', cohort_week, (SELECT max(week) FROM a)) // 7 + 1)) AS weeks_later FROM s)
+SELECT g.cohort_week, g.weeks_later, g.n_users,
+       (SELECT count(*) FROM a JOIN f ON a.user_id = f.user_id
+        WHERE f.cohort_week = g.cohort_week AND date_diff('day', f.cohort_week, a.week) = 7 * g.weeks_later) AS n_active
+FROM g
+"""
