@@ -8,10 +8,17 @@ column with another name or type is an error, never a silent cast.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from coursegrid.sources import schemas
 
@@ -28,16 +35,35 @@ def _describe(schema) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
+def _footer(file: str) -> str | None:
+    """The columns of one Parquet file, or None where only Spark can open it."""
+    try:
+        system, name = pa.fs.FileSystem.from_uri(file)
+    except (OSError, ValueError, ImportError):
+        return None
+    with system.open_input_file(name) as opened:
+        return str(_describe(from_arrow_schema(pq.read_schema(opened), prefer_timestamp_ntz=True)))
+
+
+def _footers(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        with ThreadPoolExecutor(8) as pool:
+            yield frame.assign(found=list(pool.map(_footer, frame["file"])))
+
+
 def check_files(spark: SparkSession, location: str, name: str) -> None:
     """Compare the schema of every file of a table with the fixed one.
 
-    Executors read the footers, several files at a time."""
+    One job reads all footers, about a hundred files a task.  Where Python can't open
+    the table's file system, Spark reads them one by one."""
     expected = _describe(schemas.ALL[name])
     files = spark.read.schema(schemas.ALL[name]).parquet(location).inputFiles()
-    with ThreadPoolExecutor(16) as pool:
-        for file, found in zip(files, pool.map(lambda f: _describe(spark.read.parquet(unquote(f)).schema), files)):
-            if found != expected:
-                raise SchemaMismatch(f"{name}: expected {expected}, found {found} in {file}")
+    listed = spark.createDataFrame([(file,) for file in files], "file string").repartition(1 + len(files) // 100)
+    wrong = listed.mapInPandas(_footers, "file string, found string").filter(~F.col("found").eqNullSafe(str(expected))).toLocalIterator()
+    for row in wrong:
+        found = row.found or str(_describe(spark.read.parquet(unquote(row.file)).schema))
+        if found != str(expected):
+            raise SchemaMismatch(f"{name}: expected {expected}, found {found} in {row.file}")
 
 
 def read_table(spark: SparkSession, path: str, name: str, check: bool = True) -> DataFrame:
