@@ -57,7 +57,8 @@ class WordCachingEncoder:
     vocabulary, such as <|endoftext|>, have one id wherever a text holds them.
     Between them, texts are cut at word gaps and the ids of short words are
     remembered, which makes long corpora several times faster.  At most
-    `max_words` words are kept."""
+    `max_words` words are kept.  Texts are encoded whole if the tokenizer changes
+    them first or splits words in another way."""
 
     def __init__(self, tokenizer_file: str, max_words: int = 400_000):
         from tokenizers import Tokenizer
@@ -71,6 +72,9 @@ class WordCachingEncoder:
         self._added_token = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")")
         #: Whether what stands around an added token decides if it counts, or belongs to it.
         self._look_around = any(t.lstrip or t.rstrip or t.single_word for t in added.values())
+        splits = self._tokenizer.pre_tokenizer
+        plain = isinstance(splits, ByteLevel) and splits.use_regex and not splits.add_prefix_space
+        self._whole = not plain or any((self._tokenizer.normalizer, self._tokenizer.truncation, self._tokenizer.padding))
         self._unsplit = Tokenizer(self._tokenizer.model)
         self._unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         vocabulary = self._tokenizer.get_vocab()
@@ -96,6 +100,8 @@ class WordCachingEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
+        if self._whole:
+            return self._encode(texts)
         if not any(token in text for token in self._added for text in texts):
             return self._encode_between(texts)
         if self._look_around:

@@ -81,8 +81,7 @@ def _count_grams(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter[tuple[str, int, str]] = Counter()
         for lang, text in zip(frame["lang"], frame["text"]):
             for word, times in Counter(WORD.findall(text.lower())).items():
-                if len(word) <= 64:
-                    counts[lang, 0, word] += times
+                counts[lang, 0, word] += times
                 for length in GRAM_LENGTHS:
                     for gram in _grams(word, length):
                         counts[lang, length, gram] += times
@@ -116,7 +115,8 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """`documents` with `predicted`, a struct of lang and score (0 to 1).
 
     Only the text is looked at.  A text without a letter, or NULL, gets `und`
-    and 0, and so does every text if the model has learned no language."""
+    and 0, and so does every text if the model has learned no language.  A column
+    of `documents` that is itself named `predicted` is replaced."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

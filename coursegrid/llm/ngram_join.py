@@ -230,13 +230,8 @@ def _links(pairs: DataFrame, texts: DataFrame, size: int, threshold: Fraction) -
     return both.select("a", "text_a", "b", "text_b").mapInArrow(search, "a long, b long")
 
 
-def near_duplicates(documents: DataFrame, size: int = 5, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
-    """doc_id, n_ngrams and component_id of each row of `documents` (doc_id, text).
-
-    component_id is the smallest doc_id that links lead to, itself included.  A
-    text without words, or NULL, has an empty set and links with nothing.  Rows
-    that share a doc_id are one document, linked by any of its texts.  Rows with
-    a NULL doc_id link with nothing.  Other columns are ignored."""
+def _grouped(documents: DataFrame, size: int, threshold: Fraction) -> DataFrame:
+    """doc_id, n_ngrams, component_id and the set's digest (`key`) of each row."""
     profiles = stored(_profiles(documents, size), "ngram-profiles")
     sets = profiles.filter("part IS NULL").select("doc_id", "n", "key", "head")
     classes = sets.filter("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("id"), F.first("head").alias("head")).filter("id IS NOT NULL")
@@ -267,13 +262,27 @@ def near_duplicates(documents: DataFrame, size: int = 5, threshold: Fraction = F
 
     components = connected_components(links.unionByName(more)).select(F.col("node").alias("id"), "component")
     return sets.drop("head").join(classes, "key", "left").join(components, "id", "left").select(
-        "doc_id", F.col("n").alias("n_ngrams"), F.coalesce("component", "id", "doc_id").alias("component_id")
+        "doc_id", F.col("n").alias("n_ngrams"), F.coalesce("component", "id", "doc_id").alias("component_id"), "key"
     )
 
 
+def near_duplicates(documents: DataFrame, size: int = 5, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
+    """doc_id, n_ngrams and component_id of each row of `documents` (doc_id, text).
+
+    component_id is the smallest doc_id that links lead to, itself included.  A
+    text without words, or NULL, has an empty set and links with nothing.  Of rows
+    that share a doc_id but not their text, one may be found equal to another
+    document's text and then has that one's component.  Rows with a NULL doc_id link
+    with nothing.  Other columns are ignored."""
+    return _grouped(documents, size, threshold).drop("key")
+
+
 def keep_one_of_each(documents: DataFrame, size: int = 5, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
     """`documents` with one document of each component: that of the smallest
-    doc_id.  Rows with a NULL doc_id all stay."""
-    found = near_duplicates(documents, size, threshold)
-    dropped = found.filter("doc_id != component_id").select("doc_id").dropDuplicates()
+    doc_id.  Rows with a NULL doc_id all stay, and so do all rows of a doc_id that
+    stands for several texts, since one of them may have no copy."""
+    by_id = _grouped(documents, size, threshold).groupBy("doc_id").agg(
+        F.every(F.col("doc_id") != F.col("component_id")).alias("copy"), F.min("key").alias("low"), F.max("key").alias("high")
+    )
+    dropped = by_id.filter("copy AND low = high").select("doc_id")
     return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)

@@ -31,6 +31,10 @@ class SequenceLimits:
     segments: int = 256
     loss_tokens: int = 1024
 
+    def __post_init__(self):
+        if min(self.tokens, self.segments, self.loss_tokens) < 1:
+            raise ValueError("a sequence must have room for one token, one segment and one loss-bearing token")
+
 
 def pack(tokens: np.ndarray, loss_tokens: np.ndarray, limits: SequenceLimits) -> np.ndarray:
     """Pack examples of the given lengths; returns rows (example, start, length,

@@ -40,14 +40,8 @@ def share_out(total: float, sizes: Mapping[str | None, int], weights: Mapping[st
     return targets
 
 
-def mix_plan(documents: DataFrame, total_share: float = 1.5, max_repeats: float = 2.0, seed: int = 20) -> DataFrame:
-    """`documents` with a struct column `mix`: size (words), source_size, target
-    (its source's), rate and copies (how often the mix takes the row).
-
-    Only one row per source reaches the driver: sources are the named parts of a
-    mixture, each with a weight.  A NULL text has no words and a NULL source is
-    a source of its own.  A source without words gets rate 0.  Rows that repeat
-    exactly get the same number of copies."""
+def _planned(documents: DataFrame, total_share: float = 1.5, max_repeats: float = 2.0, seed: int = 20) -> DataFrame:
+    """Each row as a struct `_row`, and its `mix` (see `mix_plan`)."""
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
     totals = {r["source"]: r["size"] for r in documents.select("source", size.alias("size")).groupBy("source").agg(F.sum("size").alias("size")).collect()}
     targets = share_out(total_share * sum(totals.values()), totals, cyclic_weights(list(totals)), max_repeats)
@@ -61,12 +55,25 @@ def mix_plan(documents: DataFrame, total_share: float = 1.5, max_repeats: float
     whole = F.floor("_rate")
     copies = (whole + (draw < F.col("_rate") - whole).cast("long")).cast("int")
     return joined.select(
-        "_row.*",
+        "_row",
         F.struct(F.col("_words").alias("size"), F.col("_size").alias("source_size"), F.col("_target").alias("target"), F.col("_rate").alias("rate"), copies.alias("copies")).alias("mix"),
     )
 
 
+def mix_plan(documents: DataFrame, **options) -> DataFrame:
+    """`documents` with a struct column `mix`: size (words), source_size, target
+    (its source's), rate and copies (how often the mix takes the row).
+
+    Only one row per source reaches the driver: sources are the named parts of a
+    mixture, each with a weight.  A NULL text has no words and a NULL source is
+    a source of its own.  A source without words gets rate 0.  Rows that repeat
+    exactly get the same number of copies.  A column of `documents` that is itself
+    named `mix` is left out."""
+    return _planned(documents, **options).select(*[F.col("_row")[c].alias(c) for c in documents.columns if c.lower() != "mix"], "mix")
+
+
 def mix_sources(documents: DataFrame, **options) -> DataFrame:
-    """The mixed corpus: each row of `documents` as often as the plan takes it."""
-    plan = mix_plan(documents, **options)
-    return plan.withColumn("mix", F.explode(F.array_repeat(F.lit(0), F.col("mix.copies")))).drop("mix")
+    """The mixed corpus: each row of `documents`, with all its columns, as often as
+    the plan takes it."""
+    plan = _planned(documents, **options)
+    return plan.select("_row", F.explode(F.array_repeat(F.lit(0), F.col("mix.copies")))).select("_row.*")

@@ -107,6 +107,14 @@ def test_one_document_of_each_group_stays(odd_documents):
     assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(["1", "3", "4", "5", "6", "7", "9", "10", "None", "11", "13"])
 
 
+def test_no_text_goes_with_another_of_its_doc_id(spark):
+    # Texts made up for the test: document 5 stands for a near copy of 1 and for a text of its own.
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, text), (5, text + " more"), (5, "a text that has no copy anywhere at all"), (6, text + " end"), (6, text + " end")]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted(rows[:3])
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.sets(st.integers(0, 12)), max_size=10), st.integers(1, 10))
 def test_divide_skip_counts_every_list(lists, needed):

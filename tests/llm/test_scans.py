@@ -141,6 +141,13 @@ def test_unseen_words_use_shorter_and_shorter_grams():
     assert model.predict("qrqr")[0] == "y"
 
 
+def test_long_words_are_learned_whole(spark):
+    # Labelled texts made up for the test.
+    rows = [(1, "a" * 90 + "b", "x"), (2, "a" * 91, "y")]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert [model.predict(text)[0] for _, text, _ in rows] == ["x", "y"]
+
+
 def plain_fingerprint(text):
     """Words at which winnowing picks a run, by looking at every window."""
     words = [w for w in re.split("[ \t-\r]+", text or "") if w]

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from coursegrid.llm.common import encoder
 from coursegrid.llm.packing import SequenceLimits, pack, pack_documents
@@ -52,6 +52,26 @@ def test_added_tokens_among_words_give_the_ids_of_the_whole_text(parts):
     assert ids == bpe().encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("change", ["normalizer", "pre_tokenizer", "prefix"])
+def test_other_tokenizers_encode_whole_texts(tmp_path, change):
+    tokenizer = Tokenizer.from_file(BPE)
+    if change == "normalizer":
+        tokenizer.normalizer = normalizers.Lowercase()
+    else:
+        tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=change == "prefix", use_regex=change == "prefix")
+    tokenizer.save(str(tmp_path / "other.json"))
+    texts = ["The QUICK brown Fox", " it's 12 o'clock", "", "of the end of the line"]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder(str(tmp_path / "other.json")).encode(texts)]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert not encoder(BPE)._whole
+
+
+@pytest.mark.parametrize("limit", ["tokens", "segments", "loss_tokens"])
+def test_limits_below_one_are_refused(limit):
+    with pytest.raises(ValueError):
+        SequenceLimits(**{limit: 0})
+
+
 @pytest.mark.parametrize("table", ["corpus", "odd_documents", "no_documents"])
 def test_token_files_give_back_every_document(spark, request, plain, table, tmp_path):
     documents = request.getfixturevalue(table)
