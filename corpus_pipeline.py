@@ -21,8 +21,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     model = language_id.train(docs)
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    predicted = language_id.predict_languages(docs, model)
-    return predicted.filter("predicted.score > 0").withColumn("lang", F.col("predicted.lang")).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    predicted = language_id.predict_languages(rows, model).filter("predicted.score > 0")
+    return predicted.select(*[F.col("predicted.lang").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
