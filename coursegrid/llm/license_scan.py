@@ -62,8 +62,54 @@ def _license(name: str) -> str:
     return rf"\b{name} license\b|\bunder(?: the)? {name}\b"
 
 
-#: The sentences by which common licenses are usually declared.
+def _free_software(work: str, gnu_license: str, version: str) -> Template:
+    """The header that the Free Software Foundation asks for in each file."""
+    text = f"this {work} is free software you can redistribute it and or modify it under the terms of the {gnu_license} as published by the free software foundation either version {version} of the license or at your option any later version"
+    number = version.replace(".", " ")
+    named = rf"\b{gnu_license} as published(?: \S+){{0,8}} version {number}(?! \d)"
+    labels = {"gnu general public license": "gpl", "gnu lesser general public license": "lgpl", "gnu affero general public license": "agpl"}
+    return Template(f"{labels[gnu_license]}-{version if '.' in version else version + '.0'}", text, named)
+
+
+#: Licenses with a short identifier of the SPDX list, as written behind `SPDX-License-Identifier:`.
+SPDX_IDS = """
+Apache-2.0 MIT ISC BSD-2-Clause BSD-3-Clause GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 AGPL-3.0 MPL-2.0 EPL-2.0
+CC-BY-4.0 CC-BY-SA-4.0 CC-BY-NC-4.0 CC0-1.0 Unlicense
+""".split()
+
+
+def _spdx(identifier: str) -> Template:
+    words = " ".join(re.split("[-.]", identifier.lower()))
+    return Template(identifier.lower(), f"spdx license identifier {words}", rf"\bspdx license identifier {words}\b")
+
+
+def _title(label: str, text: str) -> Template:
+    """A license's title, all of it and in this order."""
+    return Template(label, text, rf"\b{text}\b", Fraction(1))
+
+
+#: The sentences, titles and file headers by which common licenses are usually declared.
 NOTICES = (
+    *map(_spdx, SPDX_IDS),
+    _title("mit", "mit license"),
+    _title("isc", "isc license"),
+    _title("apache-2.0", "apache license version 2 0"),
+    _title("bsd-2-clause", "bsd 2 clause"),
+    _title("bsd-3-clause", "bsd 3 clause"),
+    _free_software("program", "gnu general public license", "2"),
+    _free_software("program", "gnu general public license", "3"),
+    _free_software("library", "gnu lesser general public license", "2.1"),
+    _free_software("library", "gnu lesser general public license", "3"),
+    _free_software("program", "gnu affero general public license", "3"),
+    Template(
+        "isc",
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+        "purpose with or without fee is hereby granted",
+    ),
+    Template("gpl-2.0", "licensed under the gnu general public license version 2", _version("(?:gnu|the) general public license", 2)),
+    Template("lgpl-3.0", "licensed under the gnu lesser general public license version 3", _version("lesser general public license", 3)),
+    Template("cc-by-sa-4.0", "licensed under cc by sa 4.0", _version("cc by sa", 4)),
+    Template("cc-by-sa-4.0", "licensed under a creative commons attribution sharealike 4.0 international license", _version("attribution share ?alike", 4)),
     Template("apache-2.0", "licensed under the apache license version 2.0", _version("apache", 2)),
     Template("gpl-3.0", "licensed under the gnu general public license version 3", _version("(?:gnu|the) general public license", 3)),
     Template("cc-by-nc-4.0", "licensed under cc by nc 4.0", _version("by nc(?! sa| nd)", 4)),

@@ -15,13 +15,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"[A-Za-z0-9]+")
+#: Letters and digits are tokens of their own, so that casino1 holds casino.
+TOKEN = re.compile(r"[A-Za-z]+|[0-9]+")
 
 
 @dataclass(frozen=True)
 class UrlRule:
     """`pattern` is matched from the start of host + path.  `tokens` are whole
-    runs of ASCII letters and digits, in lower case, of every URL it matches."""
+    runs of ASCII letters or of digits, in lower case, of every URL it matches."""
 
     name: str
     verdict: str
@@ -32,7 +33,7 @@ class UrlRule:
 def host_rule(rule: str, verdict: str) -> UrlRule:
     """A rule like `example.net/en/`: the host with its subdomains, and all
     paths that start with the rule's path."""
-    whole = rule if rule.endswith("/") else re.sub(r"[A-Za-z0-9]+$", "", rule)
+    whole = re.sub(r"([A-Za-z]+|[0-9]+)$", "", rule)  # the last run may go on in a URL
     return UrlRule(rule, verdict, r"(?:[^/]*\.)?" + re.escape(rule), frozenset(t.lower() for t in TOKEN.findall(whole)))
 
 
@@ -40,10 +41,35 @@ def word_rule(words: str, verdict: str, host_only: bool = False) -> UrlRule:
     """A word, or hyphenated words, standing as a whole anywhere in the host or
     path, or in the host alone."""
     before = "[^/]*" if host_only else "(?s:.*)"
-    pattern = rf"{before}(?<![A-Za-z0-9])(?i:{re.escape(words)})(?![A-Za-z0-9])"
+    pattern = rf"{before}(?<![A-Za-z])(?i:{re.escape(words)})(?![A-Za-z])"
     return UrlRule(words, verdict, pattern, frozenset(TOKEN.findall(words.lower())))
 
 
+#: What the signs of a filter rule stand for; any other character stands for itself.
+_SIGNS = {"*": "(?s:.*)", "^": r"(?:[^A-Za-z0-9_.%-]|$)"}
+
+
+def filter_rule(line: str) -> UrlRule:
+    """A rule in the syntax of the public filter lists of ad blockers.
+
+    `||` stands for the start of a host or subdomain, a single `|` for the start or end
+    of the address, `*` for any characters and `^` for a separator or the end.  `@@`
+    makes it an exception, which allows what other rules block.  Letters match in either
+    case.  Options behind `$` and rules on schemes are refused, as only host and path
+    are looked at."""
+    if "$" in line or "://" in line:
+        raise ValueError(f"only host and path can be judged: {line!r}")
+    body = line.removeprefix("@@")
+    domain, start, end = body.startswith("||"), body.startswith("|"), body.endswith("|")
+    inner = body.strip("|")
+    before = r"(?:[^/]*\.)?" if domain else "" if start else "(?s:.*)"
+    pattern = before + "(?i:" + "".join(_SIGNS.get(c, re.escape(c)) for c in inner) + ")" + (r"\Z" if end else "")
+    # A run is whole in every URL if the rule fixes what stands on both its sides.
+    fixed = ("^" if start else "*") + inner + ("^" if end else "*")
+    whole = [found[0].lower() for found in TOKEN.finditer(fixed) if "*" not in (fixed[found.start() - 1], fixed[found.end()])]
+    return UrlRule(line, "allow" if body != line else "block", pattern, frozenset(whole))
+
+
 #: Words that hardly stand in the address of a page worth training on.
 JUNK_WORDS = """
 onlinecasino onlinecasinos slotmachines sportsbook sportsbooks freebets freespins togel videopoker
@@ -67,11 +93,31 @@ replica replicas counterfeit cashadvance torrents
 #: Subjects that only two words together give away in a path.
 JUNK_PHRASES = "online-casino free-casino cheap-pills replica-watches essay-writing adult-webcam crack-download".split()
 
+#: Hosts on which such a word has another sense, or is what the site helps against.
+PLAIN_PHRASES = """
+ad-hoc adult-education adult-learning adult-literacy adult-care sex-education sex-ed
+gambling-addiction gambling-help gambling-support problem-gambling responsible-gambling
+anti-spam spam-filter spam-protection ad-blocker ad-block pill-reminder bingo-cards poker-face
+""".split()
+
+#: Adverts and link farms by where they lie, in the syntax of filter lists.
+FILTER_LINES = """
+||ads.*/banner/
+||click.*/redirect/
+/banner-ads/*.gif|
+/affiliate-links/*/out/
+/wp-content/*/casino-bonus/
+/user-profile/*/buy-followers/
+/guestbook/*/free-ringtones/
+""".split()
+
 #: Gambling, pills, adverts, adult and spam pages, which flood crawls and have no
 #: training value.
 SPAM_RULES = (
     *(word_rule(words, "block") for words in (*JUNK_WORDS, *JUNK_PHRASES)),
     *(word_rule(word, "block", host_only=True) for word in JUNK_HOST_WORDS),
+    *(word_rule(words, "allow", host_only=True) for words in PLAIN_PHRASES),
+    *map(filter_rule, FILTER_LINES),
 )
 
 
@@ -83,7 +129,7 @@ def with_host_and_path(urls: DataFrame, url: str = "url") -> DataFrame:
 
 
 def _tokens(text: Column) -> Column:
-    return F.array_distinct(F.split(F.lower(text), "[^a-z0-9]+"))
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit("[a-z]+|[0-9]+"), F.lit(0)))
 
 
 def token_counts(urls: DataFrame, tokens: Iterable[str]) -> dict[str, int]:
@@ -112,8 +158,8 @@ def judge_urls(urls: DataFrame, host_rules: Sequence[UrlRule], pattern_rules: Se
     """`key`, host, path, rule, verdict and pattern_rule for each row of `urls`.
 
     The longest host rule that fits decides.  Without one, a fitting pattern
-    rule does (the longest, ties by name), named in `pattern_rule`; else the URL
-    is allowed.  A NULL URL, or one without `://`, has an empty host and path
+    rule does (one that allows before one that blocks, then the longest, ties by
+    name), named in `pattern_rule`; else the URL is allowed.  A NULL URL, or one without `://`, has an empty host and path
     and is allowed.  Repeated rows are judged alike, and other columns ignored."""
     named = {rule.name for rule in host_rules}
     rules = [*host_rules, *pattern_rules]
@@ -121,7 +167,7 @@ def judge_urls(urls: DataFrame, host_rules: Sequence[UrlRule], pattern_rules: Se
     index = RuleIndex(rules, token_counts(split, frozenset().union(*(rule.tokens for rule in rules))))
 
     def judge(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        longest = lambda found: max(found, key=lambda rule: (len(rule.name), rule.name), default=None)
+        longest = lambda found: max(found, key=lambda rule: (rule.name not in named and rule.verdict == "allow", len(rule.name), rule.name), default=None)
         for frame in frames:
             found = [index.matches(address) for address in frame["host"] + frame["path"]]
             hosts = [longest(rule for rule in fits if rule.name in named) for fits in found]

@@ -1,6 +1,7 @@
 """License, URL, language, fingerprint, mixing and rollup jobs."""
 
 import hashlib
+import random
 import re
 
 import pytest
@@ -45,15 +46,25 @@ def test_notices_are_found_with_missing_words():
         ("Released under the Apache License", set()),
         ("Licensed under the Mozilla Public License, Version 2.0", {"mpl-2.0"}),
         ("This work is licensed under the GNU General Public License, version 3", {"gpl-3.0"}),
-        ("This work is licensed under the GNU General Public License, version 2", set()),
-        ("This work is licensed under the GNU Lesser General Public License, version 3", set()),
+        ("This work is licensed under the GNU General Public License, version 2", {"gpl-2.0"}),
+        ("This work is licensed under the GNU Lesser General Public License, version 3", {"lgpl-3.0"}),
         ("Licensed under CC BY-NC 4.0", {"cc-by-nc-4.0"}),
         ("Licensed under CC BY 4.0", {"cc-by-4.0"}),
         ("Licensed under CC BY-NC-SA 4.0", set()),
         ("Licensed under CC BY-NC 3.0", set()),
         ("Licensed under a Creative Commons Attribution 4.0 International License", {"cc-by-4.0"}),
         ("Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", {"cc-by-nc-4.0"}),
-        ("Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", set()),
+        ("Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", {"cc-by-sa-4.0"}),
+        ("SPDX-License-Identifier: Apache-2.0", {"apache-2.0"}),
+        ("SPDX-License-Identifier: GPL-2.0-or-later", {"gpl-2.0"}),
+        ("SPDX-License-Identifier: LGPL-2.1-only", {"lgpl-2.1"}),
+        ("SPDX-License-Identifier: CC-BY-SA-4.0", {"cc-by-sa-4.0"}),
+        ("SPDX-License-Identifier: Zlib", set()),
+        ("MIT License", {"mit"}),
+        ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version", {"gpl-3.0"}),
+        ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version", {"gpl-2.0"}),
+        ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version", {"lgpl-2.1"}),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies", {"isc"}),
         ("Released under the MIT License", {"mit"}),
         ("Released under the BSD license", {"bsd"}),
         ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", {"mit"}),
@@ -71,6 +82,27 @@ def test_notices_are_told_from_the_nearest_other_license(text, labels):
         assert {template.label for template, _, _ in found} == labels
 
 
+def test_indexed_notices_equal_those_of_trying_every_template():
+    """The filters leave out no block: each template is also tried in each block."""
+    draw, notices = random.Random(1), license_scan.NOTICES
+    vocabulary = sorted({word for template in notices for word in license_scan.words_of(template.text)})
+    index = license_scan.TemplateIndex(notices, {word: draw.randrange(50) for word in vocabulary})
+    for _ in range(150):
+        words = [draw.choice(vocabulary) for _ in range(draw.randrange(40))]
+        for template in draw.sample(notices, 2):
+            part = license_scan.words_of(template.text)
+            part[draw.randrange(len(part))] = b"x"
+            words += part + [draw.choice(vocabulary)]
+        expected = set()
+        for template in notices:
+            wanted = license_scan.words_of(template.text)
+            for start in range(0, len(words), len(wanted)):
+                block = words[start : start + 2 * len(wanted)]
+                if len(set(wanted) & set(block)) >= template.containment * len(set(wanted)) and re.search(template.name, b" ".join(block).decode()):
+                    expected.add((template.label, template.text, start))
+        assert {(template.label, template.text, start) for template, start, _ in index.search(words)} == expected
+
+
 def test_url_rules(spark):
     rules = [url_filter.host_rule(*r) for r in (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))]
     cases = [
@@ -107,6 +139,9 @@ def test_junk_sites_are_blocked_and_plain_ones_allowed(spark):
         "http://spam-blog.example.com/p/3",
         "http://news.example.com/buy-viagra/now",
         "http://school.example.com/essay-writing/cheap",
+        "http://casino1.example.com/",
+        "http://ads.shop.example.com/banner/7",
+        "http://blog.example.com/wp-content/x/y/casino-bonus/",
     ]
     plain = [
         "http://www.example.com/wiki/Spam",
@@ -116,12 +151,41 @@ def test_junk_sites_are_blocked_and_plain_ones_allowed(spark):
         "http://pillsbury.example.com/bread",
         "http://loads.example.com/time-slots",
         "http://betty.example.com/poker",
+        "http://adult-education.example.org/",
+        "http://sex-education.example.org/a",
+        "http://ad-hoc-networks.example.org/",
+        "http://gambling-addiction-help.example.org/casino",
     ]
     pages = spark.createDataFrame(list(enumerate(junk + plain)), "page_id long, url string")
     found = url_filter.judge_urls(pages, []).orderBy("page_id").collect()
     assert [r.verdict for r in found] == ["block"] * len(junk) + ["allow"] * len(plain)
 
 
+@pytest.mark.parametrize(
+    ("line", "address", "fits"),
+    [
+        ("||example.com^", "www.example.com/a", True), ("||example.com^", "example.com", True), ("||example.com^", "example.com.au/", False),
+        ("||example.com^", "notexample.com/", False), ("|example.com/", "www.example.com/", False), ("/ads/*.gif|", "a.com/x/ADS/b.GIF", True),
+        ("/ads/*.gif|", "a.com/ads/b.gifs", False), ("-banner.", "a.com/top-banner.png", True), ("@@/ok/page", "a.com/ok/pages", True),
+    ],
+)
+def test_filter_lines(line, address, fits):
+    found = url_filter.RuleIndex([url_filter.filter_rule(line)], {}).matches(address)
+    assert [rule.verdict for rule in found] == (["allow" if line.startswith("@@") else "block"] if fits else [])
+
+
+def test_indexed_rules_equal_those_of_running_every_rule():
+    """Addresses made up of the rules' own words and signs."""
+    draw = random.Random(9)
+    rules = [*url_filter.SPAM_RULES, *(url_filter.host_rule(r, "block") for r in ("net/", "example.net/en/", "a1.org/fr"))]
+    words = sorted({token for rule in rules for token in rule.tokens} | {"1", "x", "gif", "Casino", "K"})
+    index = url_filter.RuleIndex(rules, {word: draw.randrange(9) for word in words})
+    for _ in range(3000):
+        address = "".join(draw.choice(words) + draw.choice(("-", ".", "/", "", "_", "1")) for _ in range(draw.randrange(1, 8)))
+        expected = {rule.name for rule in rules if re.match(rule.pattern, address)}
+        assert {rule.name for rule in index.matches(address)} == expected, address
+
+
 def test_languages_of_held_out_documents(spark, root, odd_documents, no_documents):
     documents = spark.read.parquet(f"{root}/sf0.01/documents.parquet")
     apart = language_id.held_out(F.col("doc_id"))
