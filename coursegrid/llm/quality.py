@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coursegrid.llm.common import small_batches
+
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 #: Number of weights; the last one is the bias.
 SIZE = 1 << 18
@@ -91,20 +93,22 @@ class FtrlLearner:
         self._squares[at] = squares + gradient**2
 
 
-def train(labelled: DataFrame, label: str = "quality", rows_per_learner: int = 20_000) -> QualityModel:
-    """Fit a model on all rows (doc_id, text and a label of 0 or 1).
+def train(documents: DataFrame, labels: DataFrame, label: str = "quality", sample_rows: int = 20_000, learners: int = 4) -> QualityModel:
+    """Fit a model on the texts of `documents` (doc_id, text) that `labels` (doc_id and
+    a label of 0 or 1) marks.
 
-    Rows are dealt by a hash of doc_id to one learner for about every
-    `rows_per_learner` rows, which reads them one by one, in an order drawn by hash.
-    The model is the mean of the learners' weights, so only sums of SIZE weights reach
-    the driver.  Rows with a NULL label are left out, a NULL text counts as empty, and
-    without any rows every score is 0.5."""
-    rows = labelled.select("doc_id", "text", F.col(label).cast("int").alias("label")).filter("label IN (0, 1)")
-    learners = 1 + labelled.filter(F.col(label).isNotNull()).count() // rows_per_learner
+    At most `sample_rows` labels count, drawn by a hash of doc_id, so that only their
+    texts are moved.  They are dealt by doc_id to `learners`, each of which reads its
+    texts one by one, in an order drawn by hash.  The model is the mean of the learners'
+    weights, so only sums of SIZE weights reach the driver.  NULL labels are left out, a
+    NULL text counts as empty, and without any labelled text every score is 0.5."""
+    order = F.xxhash64(F.lit(13), "doc_id")
+    drawn = labels.select("doc_id", F.col(label).cast("int").alias("label")).filter("label IN (0, 1)").orderBy(order, "doc_id", "label").limit(sample_rows)
+    rows = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learner, features, seen = FtrlLearner(), Features(), 0
-        for batch in batches:
+        for batch in small_batches(batches):
             for text, value in zip(batch.column("text"), batch.column("label").to_pylist()):
                 learner.learn(features.of(text.as_py()), value)
                 seen += 1
@@ -113,8 +117,7 @@ def train(labelled: DataFrame, label: str = "quality", rows_per_learner: int = 2
             used = np.append(np.flatnonzero(weights[:-1]), SIZE - 1)
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(weights[used])], ["at", "weight"])
 
-    order = F.xxhash64(F.lit(13), "doc_id", "text")
-    dealt = rows.withColumn("order", order).repartition(learners, "doc_id").sortWithinPartitions("order", "label").drop("order")
+    dealt = rows.repartition(learners, "doc_id").sortWithinPartitions(order, "doc_id", "label", "text")
     sums = dealt.mapInArrow(learn, "at long, weight double").groupBy("at").agg(F.sum("weight").alias("weight"), F.count("*").alias("n")).toPandas()
     weights = np.zeros(SIZE)
     if len(sums):

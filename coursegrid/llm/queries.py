@@ -94,7 +94,6 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document, learned from two thirds of the labels."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     apart = quality.held_out(F.col("doc_id"))
-    labels = _table(spark, folder, "labels").select("doc_id", "quality").filter(F.col("quality").isNotNull() & ~apart)
-    model = quality.train(documents.join(labels, "doc_id"))
+    model = quality.train(documents, _table(spark, folder, "labels").filter(~apart))
     scored = documents.select("doc_id", apart.alias("held_out"), quality.quality_score(documents, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -10,20 +10,23 @@ from coursegrid.llm import quality
 
 def test_scores_of_held_out_documents(spark, root, odd_documents, no_documents):
     documents = spark.read.parquet(f"{root}/sf0.1/documents.parquet")
-    labelled = documents.join(spark.read.parquet(f"{root}/sf0.1/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{root}/sf0.1/labels.parquet")
+    labelled = documents.join(labels, "doc_id")
     apart = quality.held_out(F.col("doc_id"))
-    model = quality.train(labelled.filter(~apart))
+    model = quality.train(documents, labels.filter(~apart))
     tested = labelled.filter(apart).select("quality", quality.quality_score(labelled, model).alias("score")).toPandas()
     good, bad = tested.score[tested.quality == 1].to_numpy(), tested.score[tested.quality == 0].to_numpy()
     assert (good[:, None] > bad[None, :]).mean() > 0.99
     assert (good >= 0.5).mean() > 0.99 and (bad < 0.5).mean() > 0.9
-    again = quality.train(labelled.filter(~apart).repartition(7))
+    again = quality.train(documents.repartition(7), labels.filter(~apart).repartition(5))
     assert np.allclose(model.weights, again.weights)
 
     odd = odd_documents.select("doc_id", quality.quality_score(odd_documents, model).alias("score")).collect()
     assert len(odd) == odd_documents.count() and all(0 <= r.score <= 1 for r in odd)
     assert len({r.score for r in odd if r.doc_id in (3, 4, 5)}) == 1
-    unlearned = quality.train(no_documents.withColumn("quality", F.lit(None).cast("int")))
+    assert quality.train(documents, labels, sample_rows=1).weights[-1] != 0
+    unlearned = quality.train(odd_documents, odd_documents.select("doc_id", F.lit(None).cast("int").alias("quality")))
+    assert not quality.train(no_documents, labels).weights.any()
     assert {r[0] for r in odd_documents.select(quality.quality_score(odd_documents, unlearned)).collect()} == {0.5}
 
 
