@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coursegrid.operators import access as ops
+from coursegrid.operators import token_history
 from coursegrid.sources.tables import Tables
 
 
@@ -66,6 +67,12 @@ def display_names(spark: SparkSession, path: str) -> DataFrame:
     return ops.display_names(t.chat_events, t.users)
 
 
+def past_token_joins(spark: SparkSession, path: str) -> DataFrame:
+    """Whether each chat join's token was still its user's session at that moment."""
+    t = Tables(spark, path)
+    return token_history.past_token_joins(t.chat_events, t.sessions, t.access_log)
+
+
 _ATTEMPTS = """
 attempts AS (
   SELECT request_id, ts, service, username, lower(strip_accents(username)) AS folded,
@@ -204,3 +211,34 @@ SELECT p.event_id, p.user_id, p.channel_id, u.name
 FROM (SELECT DISTINCT event_id, user_id, channel_id FROM chat_events WHERE kind = 'post') p
 LEFT JOIN users u ON u.user_id = p.user_id
 """
+
+PAST_TOKEN_JOINS_SQL = f"""
+WITH log AS (
+  SELECT DISTINCT event_id, ts, user_id, action,
+         CASE WHEN action = 'login' AND regexp_full_match(lower(token), '[0-9a-f]{{8}}(-[0-9a-f]{{4}}){{3}}-[0-9a-f]{{12}}')
+              THEN lower(replace(token, '-', '')) END AS uuid
+  FROM access_log WHERE user_id IS NOT NULL),
+timed AS (
+  SELECT log.*, coalesce(lag(log.ts) OVER (PARTITION BY log.user_id ORDER BY log.ts, event_id), s.ts) AS before
+  FROM log LEFT JOIN sessions s ON s.user_id = log.user_id),
+ends AS (
+  SELECT user_id, ts, event_id, CASE WHEN uuid IS NOT NULL THEN 'replaced' WHEN action = 'logout' THEN 'logged_out' ELSE 'expired' END AS how
+  FROM timed WHERE uuid IS NOT NULL OR action = 'logout' OR date_diff('second', date_trunc('second', before), date_trunc('second', ts)) > 300),
+issues AS (
+  SELECT lower(hex(uuid)) AS uuid, user_id, TIMESTAMP '0001-01-01' AS ts, -1 AS event_id, user_id AS tie FROM sessions
+  UNION ALL SELECT uuid, user_id, ts, event_id, event_id FROM log WHERE uuid IS NOT NULL),
+ended AS (
+  SELECT i.uuid, i.user_id, i.ts, i.tie, min((e.ts, e.event_id, e.how)) AS stop
+  FROM issues i LEFT JOIN ends e ON e.user_id = i.user_id AND (e.ts, e.event_id) > (i.ts, i.event_id) GROUP BY ALL),
+typed AS (SELECT DISTINCT event_id, ts, regexp_replace(replace(replace(token, 'urn:', ''), 'uuid:', ''), '^[{{}}]+|[{{}}]+$', '', 'g') AS typed
+          FROM chat_events WHERE kind = 'join'),
+joins AS (SELECT event_id, ts, CASE WHEN regexp_full_match(replace(typed, '-', ''), '[0-9a-fA-F]{{32}}') THEN lower(replace(typed, '-', '')) END AS uuid FROM typed),
+found AS (
+  SELECT j.event_id, j.ts, j.uuid, max_by({{'user_id': n.user_id, 'stop': n.stop}}, (n.ts, n.tie)) AS last
+  FROM joins j LEFT JOIN ended n ON n.uuid = j.uuid AND n.ts <= j.ts GROUP BY ALL)
+SELECT event_id, last.user_id,
+       CASE WHEN uuid IS NULL THEN 'malformed' WHEN last.user_id IS NULL THEN 'unknown'
+            WHEN last.stop[1] <= ts THEN last.stop[3] ELSE 'current' END AS status,
+       CASE WHEN last.stop[1] <= ts THEN last.stop[1] END AS ended_ts
+FROM found
+"""
