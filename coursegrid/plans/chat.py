@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coursegrid.operators import chat as ops
-from coursegrid.operators import engagement, topics
+from coursegrid.operators import engagement, helpers, search, topics
 from coursegrid.sources import sinks
 from coursegrid.sources.tables import Tables
 
@@ -76,6 +76,17 @@ def channel_topics(spark: SparkSession, path: str, k: int = 10) -> DataFrame:
     return topics.channel_topics(Tables(spark, path).messages, k)
 
 
+def helper_ranking(spark: SparkSession, path: str) -> DataFrame:
+    """Chat members scored by the answers they give and to whom, to find tutors."""
+    return helpers.helper_ranking(Tables(spark, path).messages)
+
+
+def message_search_index(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Write an index of all messages' words, sorted for `search.find_phrase`, and return it."""
+    out = out_dir or sinks.new_output_dir(spark, "message_search_index")
+    return sinks.write_and_read(spark, search.in_search_order(search.word_index(Tables(spark, path).messages)), out)
+
+
 CHANNEL_HISTORY_SQL = """
 SELECT m.channel_id, row_number() OVER (PARTITION BY m.channel_id ORDER BY m.ts, m.user_id) AS seq,
        m.ts, m.user_id, u.name, m.content
