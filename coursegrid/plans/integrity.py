@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursegrid.operators import integrity as ops
+from coursegrid.operators import personal_data, restore
+from coursegrid.plans.access import RESOLVE_TOKENS_SQL, VERIFY_CREDENTIALS_SQL
 from coursegrid.sources import schemas, sinks
 from coursegrid.sources.tables import load_tables as read_exported
 from coursegrid.sources.tables import Tables
@@ -28,6 +30,33 @@ def load_tables(spark: SparkSession, path: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def database_restore(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Write the rows that the services' database accepts, with new 32-bit ids, and the
+    refused rows with their reason.  Returns the new id or reason of every user, channel and course."""
+    out = out_dir or sinks.new_output_dir(spark, "database_restore")
+    tables, new_ids, report = read_exported(spark, path), {}, []
+    for name in [*restore.NUMBERED, *(n for n in schemas.EXPORTED if n not in restore.NUMBERED)]:
+        judged = sinks.write_and_read(spark, restore.judge_rows(name, tables[name], new_ids), os.path.join(out, "judged", name))
+        if name in restore.NUMBERED:
+            new_ids[name] = sinks.write_and_read(spark, restore.number_accepted(name, judged), os.path.join(out, "ids", name))
+            old = judged.select(F.lit(name).alias("table_name"), F.col(restore.NUMBERED[name]).alias("old_id"), "reason")
+            report.append(old.join(new_ids[name], "old_id", "left").select("table_name", "old_id", "new_id", "reason"))
+        sinks.write_new(restore.with_new_ids(name, judged, new_ids), os.path.join(out, "accepted", f"{name}.parquet"))
+        sinks.write_new(judged.filter("reason IS NOT NULL").select(*tables[name].columns, "reason"), os.path.join(out, "refused", f"{name}.parquet"))
+    return reduce(DataFrame.unionByName, report)
+
+
+def personal_data_export(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Write every account's records, one folder a table, sorted so that one account's can
+    be read alone.  Returns their number and first and last time per account and table."""
+    out = out_dir or sinks.new_output_dir(spark, "personal_data_export")
+    found = personal_data.owned_records(Tables(spark, path))
+    written = {
+        name: sinks.write_and_read(spark, personal_data.by_account(rows), os.path.join(out, f"{name}.parquet")) for name, rows in found.items()
+    }
+    return reduce(DataFrame.unionByName, [personal_data.summarise(name, rows) for name, rows in written.items()])
+
+
 def key_violations(spark: SparkSession, path: str) -> DataFrame:
     return ops.key_violations(read_exported(spark, path))
 
@@ -111,3 +140,21 @@ GROUP BY folded HAVING count(*) >= 2
 WRITE_MESSAGES_BY_DATE_SQL = """
 SELECT CAST(ts AS DATE) AS msg_date, count(*) AS n FROM (SELECT DISTINCT * FROM messages) GROUP BY 1
 """
+
+PERSONAL_DATA_EXPORT_SQL = f"""
+WITH signed_in AS ({VERIFY_CREDENTIALS_SQL}), tokens AS ({RESOLVE_TOKENS_SQL}),
+records AS (
+  SELECT user_id, 'users' AS table_name, NULL::TIMESTAMP AS ts FROM (SELECT DISTINCT * FROM users)
+  UNION ALL SELECT course_owner, 'courses', NULL FROM (SELECT DISTINCT * FROM courses)
+  UNION ALL SELECT user_id, 'enrolments', NULL FROM (SELECT DISTINCT * FROM enrolments)
+  UNION ALL SELECT user_id, 'messages', ts FROM (SELECT DISTINCT * FROM messages)
+  UNION ALL SELECT user_id, 'sessions', ts FROM (SELECT DISTINCT * FROM sessions)
+  UNION ALL SELECT user_id, 'access_log', ts FROM (SELECT DISTINCT * FROM access_log)
+  UNION ALL SELECT s.user_id, 'auth_requests', a.ts FROM auth_requests a JOIN signed_in s ON s.request_id = a.request_id
+  UNION ALL SELECT course_owner, 'course_forms', ts FROM (SELECT DISTINCT * FROM course_forms)
+  UNION ALL SELECT user_id, 'enrol_requests', ts FROM (SELECT DISTINCT * FROM enrol_requests)
+  UNION ALL SELECT CASE WHEN e.kind = 'join' THEN t.user_id ELSE e.user_id END, 'chat_events', e.ts
+            FROM (SELECT DISTINCT * FROM chat_events) e LEFT JOIN tokens t ON t.event_id = e.event_id)
+SELECT user_id, table_name, count(*) AS n_records, min(ts) AS first_ts, max(ts) AS last_ts
+FROM records WHERE user_id IN (SELECT user_id FROM users) GROUP BY 1, 2
+"""
