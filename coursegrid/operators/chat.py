@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from coursegrid.functions import payloads
 from coursegrid.functions.timefmt import chat_date, to_hour, to_second
+from coursegrid.operators.known import mark_known
 from coursegrid.operators.ordered import number_rows
 
 MESSAGE_KEY = ["user_id", "channel_id", "ts"]
@@ -151,16 +152,12 @@ def post_outcomes(chat_events: DataFrame, users: DataFrame, channels: DataFrame,
     a smaller event_id has it) and stored.  The key is (user_id, channel_id, ts
     truncated to the second)."""
     posts = chat_events.filter(F.col("kind") == "post").dropDuplicates(["event_id"])
-    known_users = users.select("user_id").dropDuplicates().withColumn("_u", F.lit(True))
-    known_channels = channels.select("channel_id").dropDuplicates().withColumn("_c", F.lit(True))
+    parsed = posts.select(
+        "event_id", "ts", "user_id", "channel_id", "payload",
+        to_second("ts").alias("key_ts"), payloads.parsed("payload").alias("_parsed"),
+    ).withColumn("message", F.col("_parsed.message"))
     checked = (
-        posts.select(
-            "event_id", "ts", "user_id", "channel_id", "payload",
-            to_second("ts").alias("key_ts"), payloads.parsed("payload").alias("_parsed"),
-        )
-        .withColumn("message", F.col("_parsed.message"))
-        .join(known_users, "user_id", "left")
-        .join(known_channels, "channel_id", "left")
+        mark_known(mark_known(parsed, users, "user_id", "_u"), channels, "channel_id", "_c")
         .withColumn(
             "problem",
             F.coalesce(

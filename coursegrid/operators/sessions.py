@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from coursegrid.functions.timefmt import seconds_between, ntz_literal, to_second
 from coursegrid.functions.tokens import canonical_uuid_bytes
+from coursegrid.operators.known import mark_known
 
 SESSION_COLUMNS = ["user_id", "uuid", "ts"]
 
 
 def _known(events: DataFrame, users: DataFrame) -> DataFrame:
-    return events.join(users.select("user_id").dropDuplicates(), "user_id", "left_semi")
+    return mark_known(events, users, "user_id", "_known").filter("_known").drop("_known")
 
 
 def _marks(access_log: DataFrame, users: DataFrame, *actions: str) -> DataFrame:

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursegrid.operators import archive
+from coursegrid.operators import archive, chat, rollforward
 from coursegrid.operators import loads as ops
 from coursegrid.operators import sessions as sess
 from coursegrid.sources import sinks
@@ -109,10 +109,7 @@ def course_creation_load(spark: SparkSession, path: str, out_dir: str | None = N
     )
     ok = outcomes.filter(F.col("reason").isNull())
     sinks.write_new(t.channels.unionByName(ok.select("channel_id", "channel_name")), os.path.join(out, "channels"))
-    new_courses = ok.select(
-        "course_id", "course_name", "course_owner", "max_number_of_students", F.col("end_date").alias("duration"), "channel_id"
-    )
-    sinks.write_new(t.courses.unionByName(new_courses), os.path.join(out, "courses"))
+    sinks.write_new(t.courses.unionByName(_new_courses(ok)), os.path.join(out, "courses"))
     sinks.write_new(outcomes.filter(F.col("reason").isNotNull()), os.path.join(out, "rejected"))
     return outcomes
 
@@ -159,6 +156,67 @@ def term_archive(spark: SparkSession, path: str, as_of=TERM_END, out_dir: str |
     return reduce(DataFrame.unionByName, counts)
 
 
+def _new_courses(made: DataFrame) -> DataFrame:
+    """Rows of the courses table for accepted course forms."""
+    return made.select("course_id", "course_name", "course_owner", "max_number_of_students", F.col("end_date").alias("duration"), "channel_id")
+
+
+def term_rollforward(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Apply every log of the term to the six tables and count what changed.
+
+    Writes the new tables to ``<out>/tables`` (a folder of tables like the one read) and
+    each log's refused rows with their reason to ``<out>/rejected``.  What a log decides is
+    written once, and the tables, the refused rows and the later logs all read that."""
+    t = Tables(spark, path)
+    out = _out(spark, "term_rollforward", out_dir)
+
+    def decide(name: str, outcomes: DataFrame, refused) -> DataFrame:
+        decided = sinks.write_and_read(spark, outcomes, os.path.join(out, "decided", name))
+        sinks.write_new(decided.filter(refused), os.path.join(out, "rejected", name))
+        return decided.filter(~refused)
+
+    has_reason = F.col("reason").isNotNull()
+    registered = decide(
+        "registrations", ops.register_users(t.auth_requests, t.users).join(t.auth_requests.select("request_id", "ts"), "request_id"), has_reason
+    )
+    users = rollforward.with_new(t.users, registered, "user_id")
+    made = decide(
+        "course_forms",
+        ops.create_courses(t.course_forms, t.courses, t.channels, users).join(t.course_forms.select("request_id", "ts"), "request_id"),
+        has_reason,
+    )
+    courses, channels = rollforward.with_new(t.courses, made, "course_id"), rollforward.with_new(t.channels, made, "channel_id")
+    enrolled = decide("enrol_requests", ops.enrol_outcomes(t.enrol_requests, t.enrolments, users, courses), has_reason)
+    posted = decide("posts", chat.post_outcomes(t.chat_events, users, channels, t.messages), F.col("outcome") != "stored")
+
+    added = {
+        "users": registered.select(*t.users.columns),
+        "channels": made.select("channel_id", "channel_name"),
+        "courses": _new_courses(made),
+        "enrolments": enrolled.select("user_id", "course_id"),
+        "messages": posted.select("channel_id", "user_id", F.col("key_ts").alias("ts"), F.col("message").alias("content")),
+    }
+    largest = {key: ops.max_id(t[name], key) for name, key in (("users", "user_id"), ("courses", "course_id"), ("channels", "channel_id"))}
+    links = {
+        "courses": {"course_owner": largest["user_id"], "channel_id": largest["channel_id"]},
+        "enrolments": {"user_id": largest["user_id"], "course_id": largest["course_id"]},
+        "messages": {"user_id": largest["user_id"], "channel_id": largest["channel_id"]},
+        "sessions": {"user_id": largest["user_id"]},
+    }
+
+    def save(name: str, rows: DataFrame) -> DataFrame:
+        return sinks.write_and_read(spark, rows, os.path.join(out, "tables", f"{name}.parquet"))
+
+    changes = [
+        rollforward.table_changes(name, save(name, t[name].dropDuplicates().unionByName(new)), new, links.get(name, {}))
+        for name, new in added.items()
+    ]
+    before = t.sessions.select(*sess.SESSION_COLUMNS).dropDuplicates()
+    after = save("sessions", sess.refresh_sessions(t.access_log, before, users))
+    changes.append(rollforward.table_changes("sessions", after, after.subtract(before), links["sessions"], before.subtract(after)))
+    return reduce(DataFrame.unionByName, changes)
+
+
 _ENROL = """
 o AS (
   SELECT r.request_id, r.ts, r.user_id, r.course_id,
