@@ -1,5 +1,6 @@
 """The whole term applied at once, against a replay of one request at a time."""
 
+import datetime as dt
 import hashlib
 import os
 import uuid
@@ -80,9 +81,33 @@ def replay(spark, path):
     return before, after
 
 
+def with_requests_of_new_accounts(spark, source, folder):
+    """The tables, with log rows made up for the test: accounts, courses and channels of
+    the term are used early in it, mostly before they exist, and again at its end."""
+    t = Tables(spark, source)
+    user, course, channel = (t[n].agg(F.max(c)).first()[0] for n, c in (("users", "user_id"), ("courses", "course_id"), ("channels", "channel_id")))
+    more = {"enrol_requests": [], "course_forms": [], "chat_events": [], "access_log": []}
+    for i, (k, day) in enumerate((k, day) for day in (dt.datetime(2026, 1, 20), dt.datetime(2026, 7, 4)) for k in range(1, 7)):
+        n, ts, token = 10**9 + i, day + dt.timedelta(minutes=k), str(uuid.UUID(int=i + 1))
+        more["enrol_requests"] += [(2 * n, ts, user + k, 1), (2 * n + 1, ts, 1, course + k)]
+        more["course_forms"].append((n, ts, user + k, f"Made-up course {i}", "2026-12-01", "9", "made-up channel"))
+        more["chat_events"] += [(2 * n, ts, "post", None, user + k, None, 1, '{"message": "hi"}'), (2 * n + 1, ts, "post", None, 1, None, channel + k, '{"message": ""}')]
+        more["access_log"].append((n, ts, "student", "POST", "/check", 302, 0.1, user + k, "login", token))
+    os.makedirs(folder)
+    for name in [*TABLES, "auth_requests", *more]:
+        target = os.path.join(folder, f"{name}.parquet")
+        if name in more:
+            t[name].unionByName(spark.createDataFrame(more[name], t[name].schema)).write.parquet(target)
+        else:
+            os.symlink(os.path.join(source, f"{name}.parquet"), target)
+    return folder
+
+
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
 def test_term_equals_a_replay_of_single_requests(spark, tmp_path, data):
     path, out = table_dir(data), str(tmp_path / "term")
+    if data == "sf0.001":
+        path = with_requests_of_new_accounts(spark, path, str(tmp_path / "tables"))
     got = {r.table_name: r for r in loads.term_rollforward(spark, path, out_dir=out).collect()}
     before, after = replay(spark, path)
     assert set(got) == set(TABLES)
@@ -95,5 +120,7 @@ def test_term_equals_a_replay_of_single_requests(spark, tmp_path, data):
     new_users = {r[0] for r in after["users"] - before["users"]}
     assert got["sessions"].n_linked == sum(r[0] in new_users for r in after["sessions"] - before["sessions"])
     assert got["courses"].n_linked == got["courses"].n_added == got["channels"].n_added
+    if data == "sf0.001":
+        assert all(got[name].n_linked >= 6 for name in ("enrolments", "messages", "sessions"))
     for log in ("registrations", "course_forms", "enrol_requests"):
         assert spark.read.parquet(os.path.join(out, "rejected", log)).filter(F.col("reason").isNull()).isEmpty()
