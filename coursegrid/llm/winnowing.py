@@ -3,7 +3,9 @@
 Every run of GRAM words is hashed, from the hashes of its halves.  Of each
 window of WINDOW neighbouring runs the smallest hash is kept, the rightmost on a
 tie, with its position.  Two texts that share GRAM + WINDOW - 1 words in a row
-therefore share a fingerprint, and nothing shorter than GRAM words matches."""
+therefore share a fingerprint, and nothing shorter than GRAM words matches.
+
+In scripts that put no spaces between words, each character counts as a word."""
 
 from __future__ import annotations
 
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 GRAM = 4
 WINDOW = 4
 _LAST = (1 << 32) - 1
+#: Characters of Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -51,7 +55,8 @@ def fingerprint(text: Column) -> Column:
         smallest = _doubled(placed, WINDOW, lambda a, b: F.least(a, b))
         return F.array_distinct(F.slice(smallest, 1, F.greatest(F.size(words) - (GRAM + WINDOW - 2), F.lit(1))))
 
-    return _let(F.array_remove(F.split(F.coalesce(text, F.lit("")), "[ \t-\r]+"), ""), of)
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), UNSPACED, " $0 ")
+    return _let(F.array_remove(F.split(spaced, "[ \t-\r]+"), ""), of)
 
 
 def positions(fingerprints: Column) -> Column:
@@ -59,6 +64,14 @@ def positions(fingerprints: Column) -> Column:
     return F.transform(fingerprints, lambda f: F.lit(_LAST) - f.bitwiseAND(F.lit(_LAST)))
 
 
+def places(fingerprints: Column) -> Column:
+    """Each kept run as its hash and the word at which it starts."""
+    return F.transform(
+        fingerprints,
+        lambda f: F.struct(F.shiftright(f, 32).alias("hash"), (F.lit(_LAST) - f.bitwiseAND(F.lit(_LAST))).alias("position")),
+    )
+
+
 def hashes(fingerprints: Column) -> Column:
     """The distinct hashes, in order of their first position."""
     return F.array_distinct(F.transform(fingerprints, lambda f: F.shiftright(f, 32)))
@@ -105,14 +118,15 @@ def compare_with_edit(documents: DataFrame) -> DataFrame:
     third is replaced by as many first characters of the next document.
 
     doc_id, n_chars, the edited text's SHA-256, both fingerprints as hex strings,
-    and the likeness to the edited text and to the next document.  A NULL text
+    the likeness to the edited text and to the next document, and `places`, the
+    text's kept runs with their positions.  A NULL text
     counts as empty.  Other columns are ignored."""
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next(texts, ["text"], {"prints": hashes(fingerprint(F.col("text")))})
+    pairs = with_next(texts, ["text"], {"found": fingerprint(F.col("text"))})
     length = F.char_length("text")
     cut = F.floor(length / 3).cast("int")
     edited = pairs.select(
-        "doc_id", length.cast("long").alias("n_chars"), "prints", F.col("next.prints").alias("next_prints"),
+        "doc_id", length.cast("long").alias("n_chars"), "found", hashes("found").alias("prints"), hashes("next.found").alias("next_prints"),
         F.concat(F.substring("text", F.lit(1), length - cut), F.substring("next.text", F.lit(1), cut)).alias("edited"),
     )
     printed = edited.withColumns({"edited_sha256": F.sha2("edited", 256), "edited_prints": hashes(fingerprint(F.col("edited")))}).drop("edited")
@@ -125,4 +139,5 @@ def compare_with_edit(documents: DataFrame) -> DataFrame:
         hexed("edited_prints").alias("edited_fingerprint"),
         likeness(F.col("prints"), F.col("edited_prints")).alias("near_edited"),
         likeness(F.col("prints"), F.col("next_prints")).alias("near_next"),
+        places(F.col("found")).alias("places"),
     )

@@ -214,7 +214,7 @@ def test_long_words_are_learned_whole(spark):
 
 def plain_fingerprint(text):
     """Words at which winnowing picks a run, by looking at every window."""
-    words = [w for w in re.split("[ \t-\r]+", text or "") if w]
+    words = re.findall(f"{winnowing.UNSPACED}|(?:(?!{winnowing.UNSPACED})[^ \t-\r])+", text or "")
     return [" ".join(words[i : i + winnowing.GRAM]) for i in range(max(1, len(words) - winnowing.GRAM + 1))] if words else []
 
 
@@ -232,6 +232,15 @@ def test_fingerprints_pick_the_rightmost_smallest_run_of_each_window(spark, odd_
     assert same == list(range(3, 37))
 
 
+def test_texts_without_spaces_are_like_their_edited_copies(spark):
+    # Texts made up for the test: characters without meaning, in an order that doesn't repeat.
+    texts = ["".join(chr(0x4E00 + (i * i * step) % 9973) for i in range(400)) for step in (3, 7)]
+    found = winnowing.compare_with_edit(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all(r.near_edited > 0.4 and r.near_next < 0.1 for r in found)
+    assert all(" ".join(f"{h:x}" for h in dict.fromkeys(p.hash for p in r.places)) == r.fingerprint.lower() for r in found)
+    assert all(0 <= p.position <= 396 for r in found for p in r.places)
+
+
 @pytest.mark.parametrize("table", ["corpus", "odd_documents", "no_documents"])
 def test_edited_texts_use_the_next_document(request, table):
     documents = request.getfixturevalue(table)
