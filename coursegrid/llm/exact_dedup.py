@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 16
+#: Groups with the most copies, whose rows get their result without a shuffle by text.
+LARGEST = 1000
 
 
 def _sha256(text: Column) -> Column:
@@ -37,6 +39,23 @@ def _groups(rows: DataFrame) -> DataFrame:
     return keys.select("_digest", "_check", "_keep_id", F.when(F.col("texts") > 1, clash).otherwise(F.col("_size")).alias("_size"))
 
 
+def _with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add each row's `_keep_id` and `_size`.
+
+    The largest groups, at most LARGEST rows, are sent to every task.  Their members
+    are then dealt by their own ids, so a text with very many copies fills no task."""
+    keys = ["_digest", "_check"]
+    # Digests are never NULL; saying so gives both uses of the groups one plan, so texts are shuffled once.
+    groups = groups.filter(F.col("_digest").isNotNull())
+    largest = groups.orderBy(F.desc("_size")).limit(LARGEST).select(*keys, F.struct("_keep_id", "_size").alias("_large"))
+    found = members.join(F.broadcast(largest), keys, "left")
+    dealt = F.when(F.col("_large").isNull(), F.col("_digest")).otherwise(F.concat(F.lit("row "), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))))
+    rest = groups.select(F.col("_digest").alias("_key"), F.col("_check").alias("_key_check"), F.struct("_keep_id", "_size").alias("_small"))
+    joined = found.withColumn("_dealt", dealt).join(rest, (F.col("_dealt") == F.col("_key")) & (F.col("_check") == F.col("_key_check")), "left")
+    group = F.coalesce("_large", "_small")
+    return joined.select(*members.columns, group["_keep_id"].alias("_keep_id"), group["_size"].alias("_size"))
+
+
 def mark_duplicates(documents: DataFrame, digest: Callable[[Column], Column] = _sha256) -> DataFrame:
     """One row per row of `documents` (doc_id, text): doc_id, keep_id, group_size,
     kept and the text's digest.
@@ -46,11 +65,10 @@ def mark_duplicates(documents: DataFrame, digest: Callable[[Column], Column] = _
     If rows repeat both doc_id and text, one of them is marked as kept.  Other
     columns are ignored."""
     rows = _prepared(documents.select("doc_id", "text"), digest)
-    again = Window.partitionBy("doc_id").orderBy("_digest", "_check", F.desc("length"))
+    again = Window.partitionBy("doc_id", "_digest", "_check").orderBy(F.desc("length"))
     members = rows.select(F.col("_row.doc_id").alias("doc_id"), "_digest", "_check", F.char_length("_row.text").alias("length"))
-    same = F.lag("_digest").over(again).eqNullSafe(F.col("_digest")) & F.lag("_check").over(again).eqNullSafe(F.col("_check"))
-    members = members.select("doc_id", "_digest", "_check", same.alias("repeats"))
-    return members.join(_groups(rows), ["_digest", "_check"], "left").select(
+    members = members.select("doc_id", "_digest", "_check", (F.row_number().over(again) > 1).alias("repeats"))
+    return _with_groups(members, _groups(rows)).select(
         "doc_id",
         F.col("_keep_id").alias("keep_id"),
         F.col("_size").alias("group_size"),
