@@ -28,3 +28,12 @@ def test_slots_keep_both_laws(spark, data, at_once):
     rows = timetable.exam_timetable(t.enrolments, t.courses, at_once).collect()
     assert {(r.course_id, r.n_students) for r in rows} == set(con.execute(SIZES).fetchall()) and len(rows) == len({r.course_id for r in rows})
     check_laws({r.course_id: r.slot for r in rows}, con.execute(CLASHES).fetchall())
+
+
+def test_courses_of_one_student_settle_at_once(spark):
+    """Courses that all clash wait for one another, but need no batch each."""
+    # Made-up enrolments: one student in 40 courses.
+    members = spark.range(40).selectExpr("1L AS user_id", "id AS course_id")
+    assert timetable.ranked_courses(members, 10_000).select("batch").distinct().count() == 1
+    assert timetable.ranked_courses(members, 400).groupBy("batch").count().agg({"count": "max"}).first()[0] <= 11
+    assert {r.slot for r in timetable.exam_timetable(members, members, 400).collect()} == set(range(1, 41))
