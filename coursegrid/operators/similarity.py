@@ -1,9 +1,9 @@
 """Course pairs and user communities.
 
 Co-enrolment counts come from a self-join of (user, course) pairs on the user:
-each user contributes the pairs of courses they take.  A partial aggregation
-on (course_a, course_b) runs right after the join, before any shuffle, and
-adaptive execution splits a skewed user key across tasks.
+each user contributes the pairs of courses they take.  The pairs are shuffled
+once, by their first course, into partitions in proportion to their number, and
+counted and ranked there.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursegrid.operators.graph import connected_components
+from coursegrid.operators.spread import partitions_for
 
 
 def course_members(enrolments: DataFrame, courses: DataFrame) -> DataFrame:
@@ -23,30 +24,25 @@ def course_members(enrolments: DataFrame, courses: DataFrame) -> DataFrame:
     )
 
 
-def shared_students(members: DataFrame, min_shared: int = 1) -> DataFrame:
+def shared_students(members: DataFrame, min_shared: int = 1, both_ways: bool = False) -> DataFrame:
     """Unordered course pairs (course_a < course_b) with the number of shared
-    users and their Jaccard index."""
-    a = members.select("user_id", F.col("course_id").alias("course_a"))
-    b = members.select("user_id", F.col("course_id").alias("course_b"))
-    pairs = (
+    users and their Jaccard index; with ``both_ways`` each pair in both orders.
+
+    All pairs of a course_a share a partition."""
+    taken = members.groupBy("user_id").agg(F.count("*").alias("n"))
+    n_pairs = taken.agg(F.sum(F.col("n") * (F.col("n") - 1)).cast("long")).first()[0] or 0
+    parts = partitions_for(members.sparkSession, n_pairs if both_ways else n_pairs // 2)
+    sizes = members.groupBy("course_id").agg(F.count("*").alias("n"))
+    sized = members.join(sizes, "course_id").repartition(parts, "user_id")
+    a, b = (sized.select("user_id", F.col("course_id").alias(f"course_{x}"), F.col("n").alias(f"_n{x}")) for x in "ab")
+    return (
         a.join(b, "user_id")
-        .filter(F.col("course_a") < F.col("course_b"))
-        .groupBy("course_a", "course_b")
+        .filter("course_a != course_b" if both_ways else "course_a < course_b")
+        .repartition(parts, "course_a")
+        .groupBy("course_a", "course_b", "_na", "_nb")
         .agg(F.count("*").alias("shared"))
         .filter(F.col("shared") >= min_shared)
-    )
-    sizes = members.groupBy("course_id").agg(F.count("*").alias("n"))
-    sa = sizes.select(F.col("course_id").alias("course_a"), F.col("n").alias("_na"))
-    sb = sizes.select(F.col("course_id").alias("course_b"), F.col("n").alias("_nb"))
-    return (
-        pairs.join(sa, "course_a")
-        .join(sb, "course_b")
-        .select(
-            "course_a",
-            "course_b",
-            "shared",
-            (F.col("shared") / (F.col("_na") + F.col("_nb") - F.col("shared"))).alias("jaccard"),
-        )
+        .select("course_a", "course_b", "shared", (F.col("shared") / (F.col("_na") + F.col("_nb") - F.col("shared"))).alias("jaccard"))
     )
 
 
@@ -56,14 +52,10 @@ def course_co_enrolment(enrolments: DataFrame, courses: DataFrame, min_shared: i
 
 def course_similarity_ranking(enrolments: DataFrame, courses: DataFrame, k: int = 5) -> DataFrame:
     """For each course, the k neighbours with the highest Jaccard index
-    (ties by neighbour id).  The rank filter lets Spark keep only k rows per
-    course before the window's shuffle."""
-    pairs = shared_students(course_members(enrolments, courses), 1)
-    both = pairs.select(F.col("course_a").alias("course_id"), F.col("course_b").alias("other_course_id"), "shared", "jaccard").unionByName(
-        pairs.select(F.col("course_b").alias("course_id"), F.col("course_a").alias("other_course_id"), "shared", "jaccard")
-    )
+    (ties by neighbour id), ranked where the pairs were counted."""
+    pairs = shared_students(course_members(enrolments, courses), both_ways=True).withColumnsRenamed({"course_a": "course_id", "course_b": "other_course_id"})
     w = Window.partitionBy("course_id").orderBy(F.desc("jaccard"), F.asc("other_course_id"))
-    return both.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k).select(
+    return pairs.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k).select(
         "course_id", "rank", "other_course_id", "shared", "jaccard"
     )
 

@@ -108,3 +108,10 @@ def test_forecast_beats_repeating_last_week(spark):
         tables.enrol_requests, tables.courses, tables.enrolments, tables.users, dt.date(2026, 6, 22)
     )
     assert model_mae <= naive_mae
+
+
+def test_pairs_get_partitions_in_proportion(spark):
+    """A task counts about a million pairs, however many there are."""
+    # Made-up enrolments: one student in 4,000 courses.
+    members = spark.range(4_000).selectExpr("1L AS user_id", "id AS course_id")
+    assert similarity.shared_students(members, both_ways=True).rdd.getNumPartitions() >= 16
