@@ -26,14 +26,18 @@ def helper_ranking(messages: DataFrame, follow: float = 0.85, error: float = 0.0
     number of answers; users whom nobody answered pass it to all.  The rest is shared
     equally.  Scores add up to 1.
 
-    Rounds go on until no score can be further than ``error`` of itself from the exact
-    one: the changes still to come are at most follow / (1 - follow) times the last round's,
-    and no score is below (1 - follow) / users.  Each round is written to the shared
-    checkpoint folder."""
+    Rounds go on until no score changes by more than ``error`` of the equal share
+    (1 - follow) / users.  The exact scores are what all equal shares add up to when passed
+    on for ever, and the changes still to come add up the same way, so no score is then
+    further than ``error`` of itself from the exact one.
+
+    Answers stay partitioned by asker, so that a round only shuffles scores.  Each round
+    is written to the shared checkpoint folder."""
     ensure_checkpoint_dir(messages.sparkSession)
+    parts = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     given = answers(messages).checkpoint()
     asked = given.groupBy("asker").agg(F.sum("n").alias("total"))
-    shares = given.join(asked, "asker").select("asker", "helper", (F.col("n") / F.col("total")).alias("share")).checkpoint()
+    shares = given.join(asked, "asker").select("asker", "helper", (F.col("n") / F.col("total")).alias("share")).repartition(parts, "asker").persist()
     helped = given.groupBy(F.col("helper").alias("user_id")).agg(F.sum("n").alias("n_answers"), F.count("*").alias("n_helped"))
     people = (
         messages.select("user_id").distinct()
@@ -45,16 +49,17 @@ def helper_ranking(messages: DataFrame, follow: float = 0.85, error: float = 0.0
     n = people.count()
     if not n:
         return people.select("user_id", "n_answers", "n_helped", F.lit(0.0).alias("score"))
-    scores = people.withColumn("score", F.lit(1.0 / n))
+    scores = people.select("user_id", "answered", F.lit(1.0 / n).alias("score"))
     change, unanswered = 1.0, people.filter("NOT answered").count() / n
-    while change * follow / (1 - follow) > error * (1 - follow) / n:
+    while change > error * (1 - follow) / n:
         passed = shares.join(scores.select(F.col("user_id").alias("asker"), "score"), "asker").groupBy(F.col("helper").alias("user_id")).agg(
             F.sum(F.col("share") * F.col("score")).alias("passed")
         )
         score = F.lit((1 - follow + follow * unanswered) / n) + follow * F.coalesce("passed", F.lit(0.0))
         scores = scores.withColumnRenamed("score", "before").join(passed, "user_id", "left").withColumn("score", score).drop("passed").checkpoint()
         change, unanswered = scores.agg(
-            F.sum(F.abs(F.col("score") - F.col("before"))), F.coalesce(F.sum(F.when(~F.col("answered"), F.col("score"))), F.lit(0.0))
+            F.max(F.abs(F.col("score") - F.col("before"))), F.coalesce(F.sum(F.when(~F.col("answered"), F.col("score"))), F.lit(0.0))
         ).first()
         scores = scores.drop("before")
-    return scores.select("user_id", "n_answers", "n_helped", "score")
+    shares.unpersist()
+    return people.join(scores.select("user_id", "score"), "user_id").select("user_id", "n_answers", "n_helped", "score")
