@@ -60,11 +60,14 @@ def key_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def orphan_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """References to missing parents, with the number of distinct rows holding each.
+
+    Only the parents' ids are held in memory; rows with their texts are never sorted."""
     out = []
     for child, col, parent, pcol in schemas.FOREIGN_KEYS:
         parents = tables[parent].select(F.col(pcol).alias(col)).filter(F.col(col).isNotNull()).dropDuplicates()
         rows = tables[child].filter(F.col(col).isNotNull())
-        missing = rows.join(parents, col, "left_anti").dropDuplicates().groupBy(col).agg(F.count("*").alias("n"))
+        missing = rows.join(parents.hint("shuffle_hash"), col, "left_anti").dropDuplicates().groupBy(col).agg(F.count("*").alias("n"))
         out.append(
             missing.select(
                 F.lit(child).alias("table_name"), F.lit(col).alias("column_name"), F.col(col).alias("key"), F.col("n").cast("long")
