@@ -97,13 +97,15 @@ def course_catalog(
     The result is by definition every (user, course) pair.  The per-course
     part (owner, seat count) is computed once; the pairing is an equi-join on a
     course bucket: each course lands in one bucket and each user is repeated
-    once per bucket, so no task sees more than one bucket of courses and
-    neither side is broadcast.
+    once per bucket, so neither side is broadcast.  A user's copy for a bucket
+    brings the user's own courses of that bucket, so the pairs are complete
+    where they are made and are never shuffled.
     """
     spark = courses.sparkSession
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(1, int(buckets))
+    bucket = F.pmod(F.xxhash64("course_id"), F.lit(buckets))
     per_course = listed_courses(courses, users).join(
         course_occupancy(courses, enrolments).drop("max_number_of_students"), "course_id"
     ).select(
@@ -113,12 +115,14 @@ def course_catalog(
         F.col("duration").alias("end_date"),
         "n_students",
         "max_number_of_students",
-        F.pmod(F.xxhash64("course_id"), F.lit(buckets)).alias("_bucket"),
-    )
+        bucket.alias("_bucket"),
+    ).repartition(buckets, "_bucket")
     users_in = who.select("user_id").dropDuplicates()
     replicated = users_in.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)).cast("array<long>")))
-    pairs = replicated.join(per_course, "_bucket").drop("_bucket")
-    mine = enrolled_pairs(enrolments).join(users_in, "user_id", "left_semi").withColumn("_enrolled", F.lit(True))
+    mine = enrolled_pairs(enrolments).join(users_in, "user_id", "left_semi").groupBy("user_id", bucket.alias("_bucket")).agg(
+        F.collect_list("course_id").alias("_mine")
+    )
+    pairs = replicated.join(mine, ["user_id", "_bucket"], "left").repartition(buckets, "_bucket").join(per_course.hint("shuffle_hash"), "_bucket")
     cap = F.col("max_number_of_students")
     if full_when == "equal":
         full = cap.isNotNull() & (F.col("n_students") == cap)
@@ -126,9 +130,7 @@ def course_catalog(
         full = cap.isNotNull() & (F.col("n_students") >= cap)
     else:
         raise ValueError("full_when must be 'equal' or 'at_least'")
-    return pairs.join(mine, ["user_id", "course_id"], "left").withColumn(
-        "eligible", F.when(full | F.col("_enrolled").isNotNull(), "NO").otherwise("YES")
-    ).drop("_enrolled")
+    return pairs.withColumn("eligible", F.when(full | F.array_contains("_mine", F.col("course_id")), "NO").otherwise("YES")).drop("_bucket", "_mine")
 
 
 def browsers_on(access_log: DataFrame, day) -> DataFrame:
