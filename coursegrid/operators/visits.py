@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from coursegrid.functions.timefmt import seconds_between, to_hour, to_second
 from coursegrid.sources.sinks import ensure_checkpoint_dir
 from coursegrid.operators.ordered import last_non_null, running_total, with_previous
+from coursegrid.operators.spread import partitions_for
 
 ORDER = ["ts", "event_id"]
 DAY_SECONDS = 86_400
@@ -26,14 +27,14 @@ def by_user_hour(events: DataFrame) -> DataFrame:
     """Hash-partition events by (user_id, hour) and drop repeated event_ids.
 
     Repeats are exact copies, so they share user and hour: de-duplicating
-    inside this partitioning costs no extra shuffle.  The result is
-    checkpointed to the shared folder: the checkpoint keeps its partitioning,
-    so the several per-slice aggregates and windows that follow read it
-    without shuffling the log again, and a lost executor never recomputes
-    the shuffle."""
+    inside this partitioning costs no extra shuffle.  The rows are checkpointed
+    to the shared folder, so that the scans that follow don't repeat this.  A
+    checkpoint forgets how its rows were partitioned; they are dealt out again,
+    into partitions whose number follows the number of events."""
     ensure_checkpoint_dir(events.sparkSession)
-    sliced = events.withColumn(SLICE, to_hour("ts"))
-    return sliced.repartition("user_id", SLICE).dropDuplicates(["user_id", SLICE, "event_id"]).checkpoint()
+    parts = partitions_for(events.sparkSession, events.count())
+    sliced = events.withColumn(SLICE, to_hour("ts")).repartition(parts, "user_id", SLICE)
+    return sliced.dropDuplicates(["user_id", SLICE, "event_id"]).checkpoint().repartition(parts, "user_id", SLICE)
 
 
 def _slice(events: DataFrame):
@@ -155,5 +156,7 @@ def session_states(log: DataFrame, gap_seconds: int = 300) -> DataFrame:
         .otherwise(F.when(still_in, "active").when(expired, "expired").otherwise("anonymous"))
     )
     labelled = users.select("event_id", "user_id", "ts", "action", state.alias("state"))
-    anonymous = events.filter(F.col("user_id").isNull()).dropDuplicates(["event_id"]).withColumn("state", F.lit("anonymous"))
+    unknown = events.filter(F.col("user_id").isNull())
+    parts = partitions_for(log.sparkSession, unknown.count())
+    anonymous = unknown.repartition(parts, "event_id").dropDuplicates(["event_id"]).withColumn("state", F.lit("anonymous"))
     return labelled.unionByName(anonymous)
