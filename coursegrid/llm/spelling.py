@@ -27,6 +27,8 @@ LETTERS = 64
 #: Words of a group that are compared in one product, and in one task.
 BLOCK_WORDS = 1_000
 TASK_WORDS = 16_000
+#: Words that a task counts before it hands them on, which bounds its memory.
+COUNTED_WORDS = 30_000
 
 
 def lower_ascii(text: str) -> str:
@@ -34,25 +36,26 @@ def lower_ascii(text: str) -> str:
     return text.encode("utf-8", "replace").lower().decode()
 
 
+def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(word, n) of the texts.  A word may come again with more places."""
+    counts: Counter[str] = Counter()
+    pack = lambda: pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+    for batch in small_batches(batches, chars=500_000):
+        for text in batch.column("text").to_pylist():
+            counts.update(WORD.findall(lower_ascii(text or "")))
+        if len(counts) > COUNTED_WORDS:
+            yield pack()
+            counts.clear()
+    yield pack()
+
+
 def word_counts(documents: DataFrame, min_length: int = 5, min_count: int = 3) -> DataFrame:
     """(word, n): how often the texts (column `text`) hold each word.
 
     Words are runs of Latin letters with A to Z lower-cased.  Those with fewer than
     `min_length` characters or `min_count` places are left out.  A NULL text has
     none."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
-        pack = lambda: pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
-        for batch in small_batches(batches):
-            for text in batch.column("text").to_pylist():
-                counts.update(WORD.findall(lower_ascii(text or "")))
-            if len(counts) > 200_000:
-                yield pack()
-                counts.clear()
-        yield pack()
-
-    counted = documents.select("text").mapInArrow(count, "word string, n long").filter(F.char_length("word") >= min_length)
+    counted = documents.select("text").mapInArrow(_count, "word string, n long").filter(F.char_length("word") >= min_length)
     return counted.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
 
 

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from coursegrid.llm import spelling
@@ -55,3 +56,11 @@ def test_documents(spark, corpus, odd_documents, no_documents):
     by_word = {r.word: r for r in found}
     assert by_word["color"].form == by_word["color"].root == "colour" and by_word["abcde"].form == "abcdf"
     assert spelling.spelling_variants(no_documents).count() == 0
+
+
+def test_tasks_keep_few_counts():
+    # Made-up texts, each of 20,000 words of its own.
+    letters = str.maketrans("0123456789", "abcdefghij")
+    texts = [" ".join(str(i).translate(letters) for i in range(k, k + 20_000)) for k in range(10**6, 10**6 + 300_000, 20_000)]
+    sizes = [b.num_rows for b in spelling._count([pa.RecordBatch.from_pydict({"text": texts})])]
+    assert sum(sizes) == 300_000 and max(sizes) <= 100_000
