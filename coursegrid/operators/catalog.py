@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LIST_COLUMNS = ["user_id", "course_id", "course_name", "owner_name", "end_date", "channel_id"]
+#: Groups in which users meet the courses of the catalog.
+USER_GROUPS = 16
 
 
 def enrolled_pairs(enrolments: DataFrame) -> DataFrame:
@@ -100,6 +102,10 @@ def course_catalog(
     once per bucket, so neither side is broadcast.  A user's copy for a bucket
     brings the user's own courses of that bucket, so the pairs are complete
     where they are made and are never shuffled.
+
+    Users come in groups, and a course's rows for a whole group follow each other.
+    Column formats store such repeats in little space, which matters as there are
+    far more pairs than rows read.
     """
     spark = courses.sparkSession
     if buckets is None:
@@ -122,7 +128,12 @@ def course_catalog(
     mine = enrolled_pairs(enrolments).join(users_in, "user_id", "left_semi").groupBy("user_id", bucket.alias("_bucket")).agg(
         F.collect_list("course_id").alias("_mine")
     )
-    pairs = replicated.join(mine, ["user_id", "_bucket"], "left").repartition(buckets, "_bucket").join(per_course.hint("shuffle_hash"), "_bucket")
+    group = F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS)).alias("_group")
+    grouped = replicated.join(mine, ["user_id", "_bucket"], "left").groupBy("_bucket", group).agg(
+        F.collect_list(F.struct("user_id", "_mine")).alias("_users")
+    )
+    met = grouped.repartition(buckets, "_bucket").join(per_course.hint("shuffle_hash"), "_bucket")
+    pairs = met.select(F.inline("_users"), *(c for c in per_course.columns if c != "_bucket"))
     cap = F.col("max_number_of_students")
     if full_when == "equal":
         full = cap.isNotNull() & (F.col("n_students") == cap)
@@ -130,7 +141,7 @@ def course_catalog(
         full = cap.isNotNull() & (F.col("n_students") >= cap)
     else:
         raise ValueError("full_when must be 'equal' or 'at_least'")
-    return pairs.withColumn("eligible", F.when(full | F.array_contains("_mine", F.col("course_id")), "NO").otherwise("YES")).drop("_bucket", "_mine")
+    return pairs.withColumn("eligible", F.when(full | F.array_contains("_mine", F.col("course_id")), "NO").otherwise("YES")).drop("_mine")
 
 
 def browsers_on(access_log: DataFrame, day) -> DataFrame:

@@ -59,3 +59,15 @@ def test_catalog_rules_on_small_rows(spark):
         for r in ops.course_catalog(who, courses, enrol, users, full_when="at_least").collect()
     }
     assert strict[(99, 2)] == "NO"
+
+
+def test_catalog_keeps_the_rows_of_a_course_together(spark):
+    from coursegrid.operators import catalog as ops
+
+    # Made-up accounts and courses: 200 users meet 30 courses.
+    courses = spark.range(30).selectExpr("id AS course_id", "'c' AS course_name", "0L AS course_owner", "5 AS max_number_of_students", "CAST(NULL AS TIMESTAMP_NTZ) AS duration")
+    users = spark.range(200).selectExpr("id AS user_id", "'u' AS name")
+    enrol = spark.createDataFrame([(3, 4)], "user_id long, course_id long")
+    rows = [r.course_id for r in ops.course_catalog(users, courses, enrol, users, buckets=1).select("course_id").collect()]
+    assert len(rows) == 200 * 30
+    assert sum(a != b for a, b in zip(rows, rows[1:])) < 30 * ops.USER_GROUPS
