@@ -1,6 +1,9 @@
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 import pytest
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
 from coursegrid.operators import learn, similarity
@@ -99,6 +102,50 @@ def test_recommendations_beat_random_guessing(spark):
     assert hits / n > 1.5 * (10 / n_courses)
 
 
+def test_best_courses_are_those_of_scoring_all():
+    # Made-up factor vectors: a few long ones among many short ones.
+    rng = np.random.default_rng(1)
+    factors = (rng.random((400, 4)) * rng.random((400, 1)) ** 3).astype("float32")
+    students = (rng.random((300, 4)) ** 4).astype("float32")
+    taken = [rng.choice(400, n, replace=False) + 1_000 for n in rng.integers(1, 30, 300)]
+    courses = pd.DataFrame({"course_id": np.arange(400) + 1_000, "features": list(factors), "length": np.linalg.norm(factors.astype("float64"), axis=1)})
+    courses = courses.sort_values("length", ascending=False)
+    rows = pd.DataFrame({"user_id": np.arange(300), "features": list(students), "taken": taken})
+    want = {}
+    for user, (vector, courses_taken) in enumerate(zip(students, taken)):
+        scores = factors @ vector
+        scores[courses_taken - 1_000] = -1
+        want[user] = set(np.argsort(-scores)[:5] + 1_000)
+    for steps in [(10, 40), (10, 1_000)]:
+        got = pd.concat(learn._best_courses(courses.head(steps[-1] + 1), 5, steps)(iter([rows])))
+        sure = got[got["sure"]].groupby("user_id")["course_id"].agg(set).to_dict()
+        unsure = got.loc[~got["sure"], "user_id"].tolist()
+        assert sorted([*sure, *unsure]) == list(range(300))
+        assert sure == {user: want[user] for user in sure}
+        assert 0 < len(sure) and bool(unsure) == (steps[-1] < 400)
+
+
+def test_recommendations_are_the_same_however_many_courses_are_scored_first(spark, monkeypatch):
+    asked = []
+    score_all = ALSModel.recommendForUserSubset
+
+    def counted(model, students, n):
+        asked.append(students.count())
+        return score_all(model, students, n)
+
+    monkeypatch.setattr(ALSModel, "recommendForUserSubset", counted)
+    path = table_dir("sf0.01")
+
+    def scores():
+        return {(r["user_id"], r["rank"]): r["score"] for r in insights.course_recommendations(spark, path, k=5).collect()}
+
+    few_scored = scores()
+    assert sum(asked) == 0
+    monkeypatch.setattr(learn, "STEPS", (10, 40))
+    assert scores() == pytest.approx(few_scored, abs=1e-3)
+    assert sum(asked) > 0
+
+
 def test_forecast_beats_repeating_last_week(spark):
     path = table_dir("sf0.01")
     from coursegrid.sources.tables import Tables
